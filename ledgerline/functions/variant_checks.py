@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+# Spellings of a whole number and of a decimal number, possibly quoted in the message.
+INT_TEXT = r"^[+-]?[0-9]+$"
 _PLAIN_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _EXPONENT_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+$"
 
@@ -72,7 +73,7 @@ def integer_value(x: Column, spark_type: str) -> Column:
     """A whole number (possibly quoted) as ``spark_type``; null when absent, null, not a whole
     number, or out of range. Use :func:`integer_ok` to tell those apart."""
     t = _numeric_text(x)
-    return F.when(t.rlike(_INT_TEXT), t.try_cast(spark_type))
+    return F.when(t.rlike(INT_TEXT), t.try_cast(spark_type))
 
 
 def integer_ok(x: Column, spark_type: str) -> Column:
@@ -80,24 +81,28 @@ def integer_ok(x: Column, spark_type: str) -> Column:
     return is_absent_or_null(x) | integer_value(x, spark_type).isNotNull()
 
 
-def decimal_value(x: Column, precision: int = 24, scale: int = 16) -> Column:
-    """A number (possibly quoted) as decimal(precision, scale), exactly; null when absent, null,
-    not a number, with more than ``scale`` places or more than ``precision - scale`` integer
-    digits."""
-    t = _numeric_text(x)
+def decimal_from_text(t: Column, precision: int = 24, scale: int = 16) -> Column:
+    """Numeric text as decimal(precision, scale), exactly; null when it is not a number, has
+    more than ``scale`` places or more than ``precision - scale`` integer digits."""
     dtype = f"decimal({precision},{scale})"
     wide = f"decimal(38,{min(scale + 4, 37)})"
     frac = F.regexp_extract(t, r"\.([0-9]*)$", 1)
     plain = F.when(t.rlike(_PLAIN_DECIMAL_TEXT) & (F.length(frac) <= F.lit(scale)),
                    t.try_cast(dtype))
     # Exponent spelling (1.0E-7): exact when the wide value survives the narrowing unchanged.
-    wide_value = t.try_cast(wide)
     narrow_value = t.try_cast(dtype)
-    exponent = F.when(t.rlike(_EXPONENT_DECIMAL_TEXT) & (wide_value == narrow_value.cast(wide)),
-                      narrow_value)
+    exponent = F.when(t.rlike(_EXPONENT_DECIMAL_TEXT)
+                      & (t.try_cast(wide) == narrow_value.cast(wide)), narrow_value)
     return F.coalesce(plain, exponent)
 
 
+def decimal_value(x: Column, precision: int = 24, scale: int = 16) -> Column:
+    """A number (possibly quoted) as decimal(precision, scale), exactly; null when absent, null,
+    not a number, with more than ``scale`` places or more than ``precision - scale`` integer
+    digits."""
+    return decimal_from_text(_numeric_text(x), precision, scale)
+
+
 def decimal_ok(x: Column, precision: int = 24, scale: int = 16) -> Column:
     return is_absent_or_null(x) | decimal_value(x, precision, scale).isNotNull()
 

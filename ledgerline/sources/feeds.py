@@ -7,7 +7,9 @@ new record (new offset) and is kept.
 
 Validation parses each message once as VARIANT and keeps, per record, ``accepted`` and a
 ``reason`` (null when accepted) alongside the typed columns, so the same pass feeds both the
-quarantine table and the typed table.
+quarantine table and the typed table. The work is split into stacked projections (parse, pick
+fields, classify, check) so that every JSON parse and every field lookup runs once per record;
+Catalyst keeps such projections apart because their expressions are reused.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ FEED_SCHEMA = T.StructType([
     T.StructField("msg_key", T.StringType()),
     T.StructField("value", T.StringType()),
 ])
+# The position feed carries no message key.
+POSITION_FEED_SCHEMA = T.StructType([f for f in FEED_SCHEMA.fields if f.name != "msg_key"])
 
 # Wire field names of an order message and of a flat allocation element.
 ORDER_FIELDS = ["timestamp", "eos", "orderId", "cusip", "assetType", "buySell", "bidOffer",
@@ -47,13 +51,14 @@ SIDES = ["BUY", "SELL"]
 # Topics of the position feed and the level each carries.
 POSITION_LEVELS = {"positionsBySymbol": "symbol", "positionsByAct": "account"}
 
-ALLOCATION_TYPE = T.ArrayType(T.StructType([
+ALLOCATION_STRUCT = T.StructType([
     T.StructField("account", T.StringType()),
     T.StructField("sub_account", T.StringType()),
     T.StructField("order_id", T.StringType()),
     T.StructField("order_size", T.StringType()),
     T.StructField("quantity", T.IntegerType()),
-]))
+])
+ALLOCATION_TYPE = T.ArrayType(ALLOCATION_STRUCT)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,81 +66,189 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def distinct_records(feed: DataFrame) -> DataFrame:
-    """One row per bus record: stored copies (same topic, partition and offset) count once."""
+def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed feed folder (parquet files) as a stream with an explicit schema."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
+def distinct_records(feed: DataFrame, watermark_col: str | None = None) -> DataFrame:
+    """One row per bus record: stored copies (same topic, partition and offset) count once.
+
+    A batch table is deduplicated with a partial (map-side) then final aggregation on the record
+    id. A stream needs a watermark column to bound the state that remembers seen ids.
+    """
     if feed.isStreaming:
+        if watermark_col is None:
+            return feed.dropDuplicates(RECORD_ID)
         return feed.dropDuplicatesWithinWatermark(RECORD_ID)
     return feed.dropDuplicates(RECORD_ID)
 
 
-def _text(v: Column, name: str) -> Column:
-    return vc.text(vc.field(v, name))
+# ---------------------------------------------------------------------------------------------
+# Staged parsing
+# ---------------------------------------------------------------------------------------------
+
+def _parse_stage(records: DataFrame, fields: list[str]) -> DataFrame:
+    """Parse once, then pick every wire field once: ``_v`` (the message), ``_keys`` (its field
+    names) and one VARIANT column ``_f_<field>`` per wire field."""
+    parsed = records.withColumn("_v", vc.parse(F.col("value")))
+    v = F.col("_v")
+    return parsed.select(
+        "*",
+        F.map_keys(vc.as_object(v)).alias("_keys"),
+        *[vc.field(v, name).alias(f"_f_{name}") for name in fields])
+
+
+def _kind_stage(df: DataFrame, fields: list[str]) -> DataFrame:
+    """Adds ``_k_<field>``: the JSON kind of each picked field."""
+    return df.select("*", *[vc.kind(F.col(f"_f_{name}")).alias(f"_k_{name}") for name in fields])
+
+
+def _f(name: str) -> Column:
+    return F.col(f"_f_{name}")
+
+
+def _k(name: str) -> Column:
+    return F.col(f"_k_{name}")
+
+
+def _absent(name: str) -> Column:
+    return _f(name).isNull() | (_k(name) == F.lit("VOID"))
+
+
+def _is_text(name: str) -> Column:
+    return _k(name) == F.lit("STRING")
+
+
+def _text_or_null(name: str) -> Column:
+    return _absent(name) | _is_text(name)
+
+
+def _text_value(name: str) -> Column:
+    return F.when(_is_text(name), vc.text(_f(name)))
+
 
+def _numeric_text(name: str) -> Column:
+    k = _k(name)
+    is_number = ((k == F.lit("STRING")) | (k == F.lit("BIGINT")) | k.startswith("DECIMAL")
+                 | (k == F.lit("DOUBLE")))
+    return F.when(is_number, F.trim(vc.text(_f(name))))
 
-def _time(v: Column, name: str) -> Column:
-    """A 64-bit time field; missing or null reads as 0."""
-    return F.coalesce(vc.integer_value(vc.field(v, name), "bigint"), F.lit(0).cast("bigint"))
 
+def _integer(name: str, spark_type: str) -> Column:
+    t = _numeric_text(name)
+    return F.when(t.rlike(vc.INT_TEXT), t.try_cast(spark_type))
 
-def _unknown_fields_check(obj: Column, known: list[str]) -> tuple[Column, Column]:
-    extra = vc.unknown_keys(obj, known)
+
+def _integer_ok(name: str, spark_type: str) -> Column:
+    return _absent(name) | _integer(name, spark_type).isNotNull()
+
+
+def _integer_or_zero(name: str, spark_type: str) -> Column:
+    return F.coalesce(_integer(name, spark_type), F.lit(0).cast(spark_type))
+
+
+def _decimal(name: str) -> Column:
+    return vc.decimal_from_text(_numeric_text(name))
+
+
+def _boolean_ok(name: str) -> Column:
+    return _absent(name) | (_k(name) == F.lit("BOOLEAN"))
+
+
+def _unknown_fields_check(keys: Column, known: list[str]) -> tuple[Column, Column]:
+    extra = F.array_except(keys, F.array(*[F.lit(k) for k in known]))
     return (F.size(extra) == 0, F.concat(F.lit("unknown field(s): "), F.array_join(extra, ", ")))
 
 
-def _message_checks(value: Column, v: Column, obj: Column) -> list:
+def _message_checks() -> list:
+    value = F.col("value")
     return [
         (value.isNotNull(), "value is null"),
         (F.trim(value) != F.lit(""), "value is empty"),
-        (v.isNotNull(), "value is not valid JSON (truncated or malformed)"),
-        (obj.isNotNull(), "value is not a JSON object"),
+        (F.col("_v").isNotNull(), "value is not valid JSON (truncated or malformed)"),
+        (F.col("_keys").isNotNull(), "value is not a JSON object"),
         (vc.complete_object_text(value), "text follows the JSON object"),
     ]
 
 
+def _with_verdict(df: DataFrame, reason: Column, typed: list[Column]) -> DataFrame:
+    """The verdict and typed columns of every stored row, then one row per bus record.
+
+    Stored copies are identical, so they get identical verdicts and deduplicating after the
+    parse is the same as before it. Doing it after has two effects: parsing runs in the scan
+    tasks, and the deduplicating aggregate stands between the parse and any later filter on
+    ``accepted``, so the optimizer cannot inline the parse into that filter.
+    """
+    out = df.select("topic", "bus_partition", "bus_offset", "bus_time", "value",
+                    reason.alias("reason"), *typed)
+    return distinct_records(out.withColumn("accepted", F.col("reason").isNull()))
+
+
 # ---------------------------------------------------------------------------------------------
 # Orders
 # ---------------------------------------------------------------------------------------------
 
-def _allocation_reason(e: Column, allow_nested: bool) -> Column:
-    obj = vc.as_object(e)
-    sub = vc.field(e, "subAccount")
-    nested = vc.as_object(sub).isNotNull()
-    flat_checks = [
-        _unknown_fields_check(obj, ALLOCATION_FIELDS),
-        *[(vc.is_text_or_null(vc.field(e, f)), f"allocation {f} is not text")
-          for f in ["account", "subAccount", "orderId", "orderSize"]],
-        (vc.integer_ok(vc.field(e, "quantity"), "int"),
-         "allocation quantity is not a 32-bit integer"),
-    ]
+# JSON kinds (as ``schema_of_variant`` spells them) that a field may hold.
+_TEXT_KINDS = "(?:STRING|VOID)"
+_INTEGER_KINDS = r"(?:BIGINT|STRING|VOID|DECIMAL\([0-9]+,0\))"
+_FLAT_FIELD = f"(?:(?:account|orderId|orderSize|subAccount): {_TEXT_KINDS}|quantity: {_INTEGER_KINDS})"
+_NESTED_ACCOUNT_FIELD = f"(?:(?:account|benchmark|composedKey|subAccount): {_TEXT_KINDS})"
+# The type of a valid flat element and of a valid nested element. Field names come sorted.
+FLAT_ELEMENT_TYPE = f"^OBJECT<(?:{_FLAT_FIELD}(?:, {_FLAT_FIELD})*)?>$"
+NESTED_ELEMENT_TYPE = (f"^OBJECT<(?:quantity: {_INTEGER_KINDS}, )?subAccount: "
+                       f"OBJECT<(?:{_NESTED_ACCOUNT_FIELD}(?:, {_NESTED_ACCOUNT_FIELD})*)?>>$")
+_FLAT_TEXT = ("struct<account:string,subAccount:string,orderId:string,orderSize:string,"
+              "quantity:string>")
+_NESTED_TEXT = "struct<account:string,subAccount:string>"
+
+
+def _allocation_info(e: Column) -> Column:
+    """What validation and typing need from one allocation element, in three lookups: its JSON
+    type, its fields as text, and (for the nested form) the inner account object as text."""
+    element_type = vc.kind(e)
+    is_nested = element_type.rlike("^OBJECT<(?:quantity: [^,]*, )?subAccount: OBJECT<")
+    return F.struct(
+        element_type.alias("type"),
+        is_nested.alias("nested"),
+        F.try_variant_get(e, "$", _FLAT_TEXT).alias("flat"),
+        F.when(is_nested, F.try_variant_get(e, "$.subAccount", _NESTED_TEXT)).alias("inner"),
+    )
+
+
+def _quantity_of(info: Column) -> Column:
+    t = F.trim(info["flat"]["quantity"])
+    return F.when(t.rlike(vc.INT_TEXT), t.try_cast("int"))
+
+
+def _allocation_reason(info: Column, allow_nested: bool) -> Column:
+    quantity_text = info["flat"]["quantity"]
+    quantity_ok = quantity_text.isNull() | _quantity_of(info).isNotNull()
+    bad_type = F.concat(F.lit("allocation has unknown fields or wrong types: "), info["type"])
     if allow_nested:
-        nested_reason = vc.first_reason(
-            _unknown_fields_check(obj, NESTED_ALLOCATION_FIELDS),
-            _unknown_fields_check(vc.as_object(sub), NESTED_ACCOUNT_FIELDS),
-            *[(vc.is_text_or_null(vc.field(sub, f)), f"allocation subAccount.{f} is not text")
-              for f in NESTED_ACCOUNT_FIELDS],
-            (vc.integer_ok(vc.field(e, "quantity"), "int"),
-             "allocation quantity is not a 32-bit integer"),
-        )
+        nested = F.when(~info["type"].rlike(NESTED_ELEMENT_TYPE), bad_type)
     else:
-        nested_reason = F.lit("allocation uses the nested subAccount object")
-    return (F.when(obj.isNull(), F.lit("allocation is not a JSON object"))
-            .when(nested, nested_reason)
-            .otherwise(vc.first_reason(*flat_checks)))
+        nested = F.lit("allocation uses the nested subAccount object")
+    return (F.when(~info["type"].startswith("OBJECT<"), F.lit("allocation is not a JSON object"))
+            .when(info["nested"], F.coalesce(nested, F.when(
+                ~quantity_ok, F.lit("allocation quantity is not a 32-bit integer"))))
+            .when(~info["type"].rlike(FLAT_ELEMENT_TYPE), bad_type)
+            .when(~quantity_ok, F.lit("allocation quantity is not a 32-bit integer")))
 
 
-def _allocation_row(e: Column) -> Column:
-    sub = vc.field(e, "subAccount")
-    nested = vc.as_object(sub).isNotNull()
+def _allocation_row(info: Column) -> Column:
+    flat, inner, nested = info["flat"], info["inner"], info["nested"]
+    none = F.lit(None).cast("string")
     return F.struct(
-        F.when(nested, vc.text(vc.field(sub, "account")))
-         .otherwise(_text(e, "account")).alias("account"),
-        F.when(nested, vc.text(vc.field(sub, "subAccount")))
-         .otherwise(vc.text(sub)).alias("sub_account"),
-        F.when(nested, F.lit(None).cast("string"))
-         .otherwise(_text(e, "orderId")).alias("order_id"),
-        F.when(nested, F.lit(None).cast("string"))
-         .otherwise(_text(e, "orderSize")).alias("order_size"),
-        F.coalesce(vc.integer_value(vc.field(e, "quantity"), "int"), F.lit(0)).alias("quantity"),
+        F.when(nested, inner["account"]).otherwise(flat["account"]).alias("account"),
+        F.when(nested, inner["subAccount"]).otherwise(flat["subAccount"]).alias("sub_account"),
+        F.when(nested, none).otherwise(flat["orderId"]).alias("order_id"),
+        F.when(nested, none).otherwise(flat["orderSize"]).alias("order_size"),
+        F.coalesce(_quantity_of(info), F.lit(0)).alias("quantity"),
     )
 
 
@@ -148,45 +261,41 @@ def order_records(feed: DataFrame, allow_nested: bool = False) -> DataFrame:
     decimal(24,16) exactly; buySell null, BUY or SELL (case matters); cusip non-null text;
     allocations an array, possibly empty. Missing or null numbers read as 0.
     """
-    v = vc.parse(F.col("value"))
-    obj = vc.as_object(v)
-    allocations = vc.as_array(vc.field(v, "allocations"))
-    buy_sell = vc.field(v, "buySell")
-    element_reason = F.try_element_at(
-        F.array_compact(F.transform(allocations, lambda e: _allocation_reason(e, allow_nested))),
-        F.lit(1))
-    checks = _message_checks(F.col("value"), v, obj) + [
-        _unknown_fields_check(obj, ORDER_FIELDS),
-        (vc.is_text(vc.field(v, "cusip")), "cusip is missing, null or not text"),
-        (vc.is_absent_or_null(buy_sell)
-         | (vc.is_text(buy_sell) & vc.text(buy_sell).isin(*SIDES)),
+    staged = _kind_stage(_parse_stage(feed, ORDER_FIELDS), ORDER_FIELDS)
+    staged = staged.withColumn(
+        "_alloc", F.transform(vc.as_array(_f("allocations")), _allocation_info))
+    staged = staged.withColumn(
+        "_alloc_reason", F.try_element_at(
+            F.array_compact(F.transform("_alloc", lambda i: _allocation_reason(i, allow_nested))),
+            F.lit(1)))
+    side = _text_value("buySell")
+    checks = _message_checks() + [
+        _unknown_fields_check(F.col("_keys"), ORDER_FIELDS),
+        (_is_text("cusip"), "cusip is missing, null or not text"),
+        (_absent("buySell") | (_is_text("buySell") & side.isin(*SIDES)),
          "buySell is not BUY, SELL or null"),
-        *[(vc.is_text_or_null(vc.field(v, f)), f"{f} is not text")
-          for f in ["orderId", "assetType", "currency"]],
-        (vc.integer_ok(vc.field(v, "quantity"), "int"), "quantity is not a 32-bit integer"),
-        (vc.integer_ok(vc.field(v, "timestamp"), "bigint"), "timestamp is not a 64-bit integer"),
-        (vc.integer_ok(vc.field(v, "orderTime"), "bigint"), "orderTime is not a 64-bit integer"),
-        (vc.decimal_ok(vc.field(v, "bidOffer")), "bidOffer does not fit decimal(24,16)"),
-        (vc.boolean_ok(vc.field(v, "eos")), "eos is not a boolean"),
-        (allocations.isNotNull(), "allocations is missing, null or not an array"),
-        (element_reason.isNull(), element_reason),
+        *[(_text_or_null(f), f"{f} is not text") for f in ["orderId", "assetType", "currency"]],
+        (_integer_ok("quantity", "int"), "quantity is not a 32-bit integer"),
+        (_integer_ok("timestamp", "bigint"), "timestamp is not a 64-bit integer"),
+        (_integer_ok("orderTime", "bigint"), "orderTime is not a 64-bit integer"),
+        (_absent("bidOffer") | _decimal("bidOffer").isNotNull(),
+         "bidOffer does not fit decimal(24,16)"),
+        (_boolean_ok("eos"), "eos is not a boolean"),
+        (F.col("_alloc").isNotNull(), "allocations is missing, null or not an array"),
+        (F.col("_alloc_reason").isNull(), F.col("_alloc_reason")),
     ]
-    reason = vc.first_reason(*checks)
-    parsed = distinct_records(feed).select(
-        "topic", "bus_partition", "bus_offset", "bus_time", "value",
-        reason.alias("reason"),
-        _text(v, "orderId").alias("order_id"),
-        _text(v, "cusip").alias("cusip"),
-        _text(v, "assetType").alias("asset_type"),
-        _text(v, "buySell").alias("buy_sell"),
-        vc.decimal_value(vc.field(v, "bidOffer")).alias("bid_offer"),
-        _text(v, "currency").alias("currency"),
-        F.coalesce(vc.integer_value(vc.field(v, "quantity"), "int"), F.lit(0)).alias("quantity"),
-        _time(v, "orderTime").alias("order_time"),
-        _time(v, "timestamp").alias("event_time"),
-        F.transform(allocations, _allocation_row).cast(ALLOCATION_TYPE).alias("allocations"),
-    )
-    return parsed.withColumn("accepted", F.col("reason").isNull())
+    return _with_verdict(staged, vc.first_reason(*checks), [
+        _text_value("orderId").alias("order_id"),
+        _text_value("cusip").alias("cusip"),
+        _text_value("assetType").alias("asset_type"),
+        side.alias("buy_sell"),
+        _decimal("bidOffer").alias("bid_offer"),
+        _text_value("currency").alias("currency"),
+        _integer_or_zero("quantity", "int").alias("quantity"),
+        _integer_or_zero("orderTime", "bigint").alias("order_time"),
+        _integer_or_zero("timestamp", "bigint").alias("event_time"),
+        F.transform("_alloc", _allocation_row).cast(ALLOCATION_TYPE).alias("allocations"),
+    ])
 
 
 ORDER_COLUMNS = ["bus_partition", "bus_offset", "bus_time", "order_id", "cusip", "asset_type",
@@ -201,6 +310,7 @@ def accepted_orders(feed: DataFrame, allow_nested: bool = False) -> DataFrame:
 
 
 def verdicts(records: DataFrame) -> DataFrame:
+    """The verdict of every distinct bus record."""
     return records.select("bus_partition", "bus_offset", "accepted", "reason")
 
 
@@ -221,30 +331,25 @@ def price_records(feed: DataFrame) -> DataFrame:
     non-null text; price a non-null number (possibly quoted, possibly negative) with at most 16
     places and 8 integer digits; times 64-bit. Missing times read as 0.
     """
-    v = vc.parse(F.col("value"))
-    obj = vc.as_object(v)
-    price = vc.field(v, "price")
-    checks = _message_checks(F.col("value"), v, obj) + [
-        _unknown_fields_check(obj, PRICE_FIELDS),
-        (vc.is_text(vc.field(v, "cusip")), "cusip is missing, null or not text"),
-        (vc.is_text_or_null(vc.field(v, "id")), "id is not text"),
-        (~vc.is_absent_or_null(price), "price is missing or null"),
-        (vc.decimal_value(price).isNotNull(), "price does not fit decimal(24,16)"),
-        (vc.integer_ok(vc.field(v, "timestamp"), "bigint"), "timestamp is not a 64-bit integer"),
-        (vc.integer_ok(vc.field(v, "effectiveDateTime"), "bigint"),
+    staged = _kind_stage(_parse_stage(feed, PRICE_FIELDS), PRICE_FIELDS)
+    checks = _message_checks() + [
+        _unknown_fields_check(F.col("_keys"), PRICE_FIELDS),
+        (_is_text("cusip"), "cusip is missing, null or not text"),
+        (_text_or_null("id"), "id is not text"),
+        (~_absent("price"), "price is missing or null"),
+        (_decimal("price").isNotNull(), "price does not fit decimal(24,16)"),
+        (_integer_ok("timestamp", "bigint"), "timestamp is not a 64-bit integer"),
+        (_integer_ok("effectiveDateTime", "bigint"),
          "effectiveDateTime is not a 64-bit integer"),
-        (vc.boolean_ok(vc.field(v, "eos")), "eos is not a boolean"),
+        (_boolean_ok("eos"), "eos is not a boolean"),
     ]
-    parsed = distinct_records(feed).select(
-        "topic", "bus_partition", "bus_offset", "bus_time", "value",
-        vc.first_reason(*checks).alias("reason"),
-        _text(v, "id").alias("price_id"),
-        _text(v, "cusip").alias("cusip"),
-        vc.decimal_value(price).alias("price"),
-        _time(v, "timestamp").alias("event_time"),
-        _time(v, "effectiveDateTime").alias("effective_time"),
-    )
-    return parsed.withColumn("accepted", F.col("reason").isNull())
+    return _with_verdict(staged, vc.first_reason(*checks), [
+        _text_value("id").alias("price_id"),
+        _text_value("cusip").alias("cusip"),
+        _decimal("price").alias("price"),
+        _integer_or_zero("timestamp", "bigint").alias("event_time"),
+        _integer_or_zero("effectiveDateTime", "bigint").alias("effective_time"),
+    ])
 
 
 PRICE_COLUMNS = ["bus_partition", "bus_offset", "bus_time", "price_id", "cusip", "price",
@@ -262,6 +367,7 @@ def accepted_prices(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def position_level(topic: Column) -> Column:
+    """'symbol' for the security-level topic, 'account' for the account-level one."""
     expr = None
     for name, level in POSITION_LEVELS.items():
         expr = (F.when(topic == F.lit(name), F.lit(level)) if expr is None
@@ -275,25 +381,20 @@ def position_records(feed: DataFrame) -> DataFrame:
     Accepted: one complete JSON object with only the wide position fields, a non-null text cusip
     and a 64-bit integer quantity (missing reads as 0).
     """
-    v = vc.parse(F.col("value"))
-    obj = vc.as_object(v)
-    checks = _message_checks(F.col("value"), v, obj) + [
-        _unknown_fields_check(obj, POSITION_FIELDS),
-        (vc.is_text(vc.field(v, "cusip")), "cusip is missing, null or not text"),
-        (vc.integer_ok(vc.field(v, "quantity"), "bigint"), "quantity is not a 64-bit integer"),
+    staged = _kind_stage(_parse_stage(feed, POSITION_FIELDS), POSITION_FIELDS)
+    checks = _message_checks() + [
+        _unknown_fields_check(F.col("_keys"), POSITION_FIELDS),
+        (_is_text("cusip"), "cusip is missing, null or not text"),
+        (_integer_ok("quantity", "bigint"), "quantity is not a 64-bit integer"),
     ]
-    parsed = distinct_records(feed).select(
-        "topic", "bus_partition", "bus_offset", "bus_time", "value",
-        vc.first_reason(*checks).alias("reason"),
+    return _with_verdict(staged, vc.first_reason(*checks), [
         position_level(F.col("topic")).alias("level"),
-        _text(v, "cusip").alias("cusip"),
-        _text(v, "account").alias("account"),
-        _text(v, "subAccount").alias("sub_account"),
-        F.coalesce(vc.integer_value(vc.field(v, "quantity"), "bigint"),
-                   F.lit(0).cast("bigint")).alias("quantity"),
-        _time(v, "timestamp").alias("event_time"),
-    )
-    return parsed.withColumn("accepted", F.col("reason").isNull())
+        _text_value("cusip").alias("cusip"),
+        _text_value("account").alias("account"),
+        _text_value("subAccount").alias("sub_account"),
+        _integer_or_zero("quantity", "bigint").alias("quantity"),
+        _integer_or_zero("timestamp", "bigint").alias("event_time"),
+    ])
 
 
 POSITION_COLUMNS = ["bus_partition", "bus_offset", "bus_time", "level", "cusip", "account",
