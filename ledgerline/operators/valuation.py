@@ -119,7 +119,8 @@ def value_first_arrival(positions: DataFrame, ticks: DataFrame) -> DataFrame:
         F.lit("tick").alias("trigger"), "bus_partition", "bus_offset", "cusip", "account",
         "sub_account", "quantity", "price", "market_value", F.lit(TICK).alias("emitting_side"))
     both = on_position.unionByName(on_tick)
-    chosen = both.join(first, "cusip").where(F.col("emitting_side") == F.col("first_side"))
+    # The side that arrived first fills its slot; the other side's arrivals emit.
+    chosen = both.join(first, "cusip").where(F.col("emitting_side") != F.col("first_side"))
     return chosen.select("trigger", "bus_partition", "bus_offset", "cusip", "account",
                          "sub_account", "quantity", "price", "market_value")
 

@@ -328,3 +328,23 @@ def bill_return_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_return_stats_last20(spark: SparkSession, folder: str) -> DataFrame:
     return rates.monthly_stats(_returns(spark, folder), last_n=20)
+
+
+# ---------------------------------------------------------------------------------------------
+# Published feeds
+# ---------------------------------------------------------------------------------------------
+
+def publish_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Window positions as wide JSON messages for the positionsBySymbol and positionsByAct
+    feeds."""
+    return publish.position_messages(orders_to_positions(spark, folder))
+
+
+def publish_valuations(spark: SparkSession, folder: str) -> DataFrame:
+    """Valued published positions as JSON messages for the mvBySymbol and mvByAct feeds."""
+    return publish.valuation_messages(positions_to_market_values(spark, folder))
+
+
+def publish_signed_allocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed legs as JSON messages."""
+    return publish.leg_messages(legs(spark, folder))

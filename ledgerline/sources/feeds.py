@@ -92,10 +92,22 @@ def distinct_records(feed: DataFrame, watermark_col: str | None = None) -> DataF
 # Staged parsing
 # ---------------------------------------------------------------------------------------------
 
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Spread a batch feed over every core before the JSON parse when its scan yields fewer
+    input partitions than the cluster has cores (a small feed stored as one row group). Large
+    feeds split into many partitions on their own and pass through unchanged."""
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 def _parse_stage(records: DataFrame, fields: list[str]) -> DataFrame:
     """Parse once, then pick every wire field once: ``_v`` (the message), ``_keys`` (its field
     names) and one VARIANT column ``_f_<field>`` per wire field."""
-    parsed = records.withColumn("_v", vc.parse(F.col("value")))
+    parsed = spread_for_parsing(records).withColumn("_v", vc.parse(F.col("value")))
     v = F.col("_v")
     return parsed.select(
         "*",
