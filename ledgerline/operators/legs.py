@@ -36,10 +36,11 @@ def signed_legs(orders: DataFrame, time: str = "arrival",
     """One row per allocation: ``bus_partition, bus_offset, leg_no`` (position in the
     allocation array from 0), ``order_id, cusip, account, sub_account``, the signed 64-bit
     ``quantity`` and ``event_time`` (epoch ms). Also keeps ``ts``, the same time as a timestamp,
-    for event-time windows and watermarks on streams."""
+    for event-time windows, and the order's arrival ``bus_time``, which carries the watermark
+    of a stream."""
     timed = order_time(orders, time, offset_ms)
     exploded = timed.select(
-        "bus_partition", "bus_offset", "order_id", "cusip", "buy_sell", "t",
+        "bus_partition", "bus_offset", "bus_time", "order_id", "cusip", "buy_sell", "t",
         F.posexplode("allocations").alias("leg_no", "a"))
     return exploded.select(
         "bus_partition", "bus_offset", F.col("leg_no").cast("int").alias("leg_no"),
@@ -49,6 +50,7 @@ def signed_legs(orders: DataFrame, time: str = "arrival",
         signed_quantity(F.col("a.quantity"), F.col("buy_sell")).alias("quantity"),
         F.col("t").alias("event_time"),
         F.timestamp_millis(F.col("t")).alias("ts"),
+        "bus_time",
     )
 
 

@@ -68,22 +68,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed feed folder (parquet files) as a stream with an explicit schema."""
-    reader = spark.readStream.schema(schema)
+    """A landed feed folder (parquet files, in any sub-folders) as a stream with an explicit
+    schema."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
-def distinct_records(feed: DataFrame, watermark_col: str | None = None) -> DataFrame:
+def distinct_records(feed: DataFrame) -> DataFrame:
     """One row per bus record: stored copies (same topic, partition and offset) count once.
 
     A batch table is deduplicated with a partial (map-side) then final aggregation on the record
-    id. A stream needs a watermark column to bound the state that remembers seen ids.
+    id. A stream must carry a watermark (on ``bus_time``); seen ids are remembered until the
+    watermark passes them, which bounds the state.
     """
     if feed.isStreaming:
-        if watermark_col is None:
-            return feed.dropDuplicates(RECORD_ID)
         return feed.dropDuplicatesWithinWatermark(RECORD_ID)
     return feed.dropDuplicates(RECORD_ID)
 
