@@ -1,0 +1,134 @@
+"""Settled positions on a stream: a never-reset total per key, emitted once the key has been
+quiet for a gap.
+
+Each key keeps, in the state store, its running total, the time of its last counted leg, the
+legs that arrived but may still be preceded by a late one, and the last session it emitted.
+Event-time timers wake the key when the watermark makes pending legs final or closes a quiet
+period. Legs are counted in time order whatever order they arrive in, so the output does not
+depend on micro-batch boundaries and equals the batch job. State and timers live in the
+checkpoint, so a restarted query resumes with its totals and pending quiet periods.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+
+from ledgerline.functions.columns import ARRIVAL_OFFSET_MS
+from ledgerline.operators.legs import signed_legs
+from ledgerline.sources import feeds
+from ledgerline.streaming import jobs
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class SettledProcessor(StatefulProcessor):
+    """Per key: count legs in time order once the watermark makes them final; emit
+    ``(emit_time, quantity)`` when a session ends, i.e. when no leg follows the last one within
+    ``gap_ms``. The watermark is on arrival time; a leg's time is arrival minus ``offset_ms``."""
+
+    def __init__(self, key_cols: list[str], gap_ms: int, offset_ms: int = ARRIVAL_OFFSET_MS):
+        self.key_cols = key_cols
+        self.gap_ms = gap_ms
+        self.offset_ms = offset_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.total = handle.getValueState("total", "total long")
+        self.last = handle.getValueState("last", "last long")
+        self.emitted = handle.getValueState("emitted", "emitted long")
+        self.pending = handle.getListState("pending", "t long, q long")
+
+    def _out(self, key, rows: list[tuple[int, int]]) -> pd.DataFrame:
+        data = {c: [key[i]] * len(rows) for i, c in enumerate(self.key_cols)}
+        data["emit_time"] = pd.Series([r[0] for r in rows], dtype="int64")
+        data["quantity"] = pd.Series([r[1] for r in rows], dtype="int64")
+        return pd.DataFrame(data)
+
+    def _advance(self, key, watermark_ms: int) -> pd.DataFrame:
+        """Counts every pending leg the watermark has made final and emits closed sessions."""
+        pending = sorted(tuple(x) for x in self.pending.get()) if self.pending.exists() else []
+        final_upto = watermark_ms - self.offset_ms
+        ready = [p for p in pending if p[0] <= final_upto]
+        keep = [p for p in pending if p[0] > final_upto]
+        total = self.total.get()[0] if self.total.exists() else 0
+        last = self.last.get()[0] if self.last.exists() else None
+        emitted = self.emitted.get()[0] if self.emitted.exists() else None
+        out = []
+        for t, q in ready:
+            if last is not None and t - last > self.gap_ms and emitted != last:
+                out.append((last + self.gap_ms, total))
+                emitted = last
+            total += q
+            last = t
+        if (last is not None and emitted != last and last + self.gap_ms <= final_upto
+                and not any(p[0] <= last + self.gap_ms for p in keep)):
+            out.append((last + self.gap_ms, total))
+            emitted = last
+        self.total.update((total,))
+        if last is not None:
+            self.last.update((last,))
+        if emitted is not None:
+            self.emitted.update((emitted,))
+        self.pending.clear()
+        if keep:
+            self.pending.put(keep)
+            self.handle.registerTimer(min(p[0] for p in keep) + self.offset_ms)
+        if last is not None and emitted != last:
+            self.handle.registerTimer(last + self.gap_ms + self.offset_ms)
+        return self._out(key, out)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = []
+        for pdf in rows:
+            new += list(zip(pdf["event_time"].astype("int64"), pdf["quantity"].astype("int64")))
+        if new:
+            self.pending.appendList([(int(t), int(q)) for t, q in new])
+        out = self._advance(key, timerValues.getCurrentWatermarkInMs())
+        if len(out):
+            yield out
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        out = self._advance(key, timerValues.getCurrentWatermarkInMs())
+        if len(out):
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def settled_stream(orders: DataFrame, key_cols: list[str], gap_ms: int) -> DataFrame:
+    """Settled positions from a stream of accepted orders (with a watermark on bus_time):
+    ``keys..., emit_time, quantity``, each row emitted once."""
+    legs = signed_legs(orders).select(*key_cols, "event_time", "quantity", "bus_time")
+    schema = ", ".join([f"{c} string" for c in key_cols] + ["emit_time long", "quantity long"])
+    return legs.groupBy(*key_cols).transformWithStateInPandas(
+        statefulProcessor=SettledProcessor(key_cols, gap_ms), outputStructType=schema,
+        outputMode="Append", timeMode="EventTime")
+
+
+def start_settled(spark: SparkSession, order_feed_path: str, out_path: str, checkpoint: str,
+                  key_cols: list[str] | None = None, gap_ms: int = 5_000,
+                  max_files_per_trigger: int | None = None,
+                  available_now: bool = True) -> StreamingQuery:
+    """Starts the settled-position job, writing rows to a parquet folder. The state store is
+    RocksDB, which the stateful processor API requires."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    orders = feeds.order_records(jobs.read_feed(
+        spark, order_feed_path, max_files_per_trigger=max_files_per_trigger)).where("accepted")
+    rows = settled_stream(orders, key_cols or ["cusip"], gap_ms)
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("path", out_path).option("checkpointLocation", checkpoint)
+              .queryName(f"settled_{'_'.join(key_cols or ['cusip'])}"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="10 seconds")
+    return writer.start()
+
+
+def read_settled(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(out_path))
