@@ -282,8 +282,10 @@ QUALIFY row_number() OVER (PARTITION BY {_window_end('window_end - 1', 3600000)}
 
 CARRY_FIRST_SQL = _with(ORDERS_CTE) + f"""SELECT cusip,
   {_window_end('event_time', 60000)} AS window_end, CAST(sum(quantity) AS BIGINT) AS quantity,
-  arg_min(account, (event_time, bus_partition, bus_offset, leg_no)) AS account,
-  arg_min(sub_account, (event_time, bus_partition, bus_offset, leg_no)) AS sub_account
+  arg_min({{'a': account, 's': sub_account}},
+          (event_time, bus_partition, bus_offset, leg_no)).a AS account,
+  arg_min({{'a': account, 's': sub_account}},
+          (event_time, bus_partition, bus_offset, leg_no)).s AS sub_account
 FROM legs GROUP BY cusip, 2"""
 
 RUNNING_POSITION_BY_SECURITY_SQL = _with(ORDERS_CTE) + """SELECT bus_partition, bus_offset,
@@ -357,7 +359,7 @@ SELECT topic, date_trunc('hour', bus_time) AS hour_start, count(*) AS records,
 FROM v GROUP BY ALL"""
 
 LATEST_PRICES_SQL = _with(TICKS_CTE) + """SELECT cusip,
-  arg_max(price_id, (bus_time, bus_partition, bus_offset)) AS price_id,
+  arg_max({'i': price_id}, (bus_time, bus_partition, bus_offset)).i AS price_id,
   arg_max(price, (bus_time, bus_partition, bus_offset)) AS price,
   arg_max(tick_time, (bus_time, bus_partition, bus_offset)) AS price_time
 FROM ticks GROUP BY cusip"""

@@ -65,7 +65,8 @@ def assert_same(df, con, sql):
         df = df.withColumn(c, df[c].isNotNull())
     assert sorted(df.columns) == sorted(columns), (df.columns, columns)
     got = spark_rows(df, columns)
-    missing = [r for r in expected if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(expected)][:5]
+    got_set, expected_set = set(got), set(expected)
+    missing = [r for r in expected if r not in got_set][:5]
+    extra = [r for r in got if r not in expected_set][:5]
     assert len(got) == len(expected) and not missing and not extra, (
         f"rows {len(got)} vs {len(expected)}; missing {missing}; extra {extra}")
