@@ -55,9 +55,9 @@ def test_published_positions_read_back_the_same(spark, folder):
 def test_published_valuations_keep_exact_values(spark, folder):
     messages = batch.publish_valuations(spark, folder)
     level = F.when(F.col("topic") == "mvBySymbol", "symbol").otherwise("account")
-    parsed = messages.select("bus_partition", "bus_offset", level.alias("level"), F.get_json_object(
-        "value", "$.mktVal").cast("decimal(38,16)").alias("mkt_val"),
-        F.get_json_object("value", "$.orderId").alias("order_id"))
+    parsed = messages.select("bus_partition", "bus_offset", level.alias("level"), F.try_variant_get(
+        F.try_parse_json("value"), "$.mktVal", "decimal(38,16)").alias("mkt_val"),
+        F.try_variant_get(F.try_parse_json("value"), "$.orderId", "string").alias("order_id"))
     values = batch.positions_to_market_values(spark, folder)
     joined = parsed.join(values, ["level", "bus_partition", "bus_offset"])
     assert joined.count() == values.count()
