@@ -1,0 +1,149 @@
+"""Valuation on streams: published positions valued at the latest earlier tick, with the join
+state (the security's last price and the records still waiting for the watermark) in the state
+store, so a restarted query carries on with its prices.
+
+Ticks and positions are read as two streams with watermarks on arrival time and put into one
+tagged union keyed by security; the slower stream holds the watermark back. A record is
+processed only when the watermark has passed its arrival time, and records are processed in
+arrival order (bus_time, ticks before positions, bus_partition, bus_offset), so the output does
+not depend on how records fall into micro-batches and equals the batch job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+
+from ledgerline.functions.columns import ARRIVAL_OFFSET_MS, market_value
+from ledgerline.sources import feeds
+from ledgerline.streaming import jobs
+from ledgerline.streaming.settled import ROCKSDB
+
+TICK, POSITION = 0, 1
+EVENT_FIELDS = ("t_us long, side int, bus_partition int, bus_offset long, price string, "
+                "level string, account string, sub_account string, quantity long, "
+                "position_time long")
+OUTPUT_SCHEMA = ("cusip string, level string, bus_partition int, bus_offset long, "
+                 "account string, sub_account string, quantity long, price string, "
+                 "position_time long, price_time long")
+
+
+_INTEGER_FIELDS = [f.split()[1] in ("long", "int") for f in EVENT_FIELDS.split(", ")]
+
+
+def _plain(row: tuple) -> tuple:
+    """An event row as plain Python values for the state store; integer fields that pandas
+    widened to floats (because of nulls) become ints again."""
+    out = []
+    for v, integer in zip(row, _INTEGER_FIELDS):
+        if v is None or (isinstance(v, float) and v != v):
+            out.append(None)
+        elif integer:
+            out.append(int(v))
+        else:
+            out.append(v.item() if hasattr(v, "item") else v)
+    return tuple(out)
+
+
+class LastPriceProcessor(StatefulProcessor):
+    """Per security: the last tick's price in value state; records wait in list state until
+    the watermark passes their arrival time, then positions are valued in arrival order."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.price = handle.getValueState("price", "price string, price_time long")
+        self.pending = handle.getListState("pending", EVENT_FIELDS)
+
+    def _advance(self, key, watermark_ms: int) -> pd.DataFrame:
+        pending = [tuple(x) for x in self.pending.get()] if self.pending.exists() else []
+        pending.sort(key=lambda e: (e[0], e[1], e[2], e[3]))
+        final_upto_us = watermark_ms * 1000
+        ready = [e for e in pending if e[0] < final_upto_us]
+        keep = [e for e in pending if e[0] >= final_upto_us]
+        price, price_time = self.price.get() if self.price.exists() else (None, None)
+        out = []
+        for t_us, side, part, offset, p, level, account, sub, qty, pos_time in ready:
+            if side == TICK:
+                price, price_time = p, t_us // 1000 - ARRIVAL_OFFSET_MS
+            elif price is not None:
+                out.append((key[0], level, part, offset, account, sub, qty, price, pos_time,
+                            price_time))
+        if price is not None:
+            self.price.update((price, price_time))
+        self.pending.clear()
+        if keep:
+            self.pending.put(keep)
+            self.handle.registerTimer(min(e[0] for e in keep) // 1000 + 1)
+        columns = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
+        return pd.DataFrame(out, columns=columns)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for pdf in rows:
+            events = pdf.drop(columns=["cusip", "bus_time"]).astype(object)
+            self.pending.appendList([_plain(r)
+                                     for r in events.itertuples(index=False, name=None)])
+        out = self._advance(key, timerValues.getCurrentWatermarkInMs())
+        if len(out):
+            yield out
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        out = self._advance(key, timerValues.getCurrentWatermarkInMs())
+        if len(out):
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def _events(positions: DataFrame, ticks: DataFrame) -> DataFrame:
+    none_s = F.lit(None).cast("string")
+    tick_rows = ticks.select(
+        "cusip", "bus_time", F.unix_micros("bus_time").alias("t_us"),
+        F.lit(TICK).alias("side"), "bus_partition", "bus_offset",
+        F.col("price").cast("string").alias("price"), none_s.alias("level"),
+        none_s.alias("account"), none_s.alias("sub_account"),
+        F.lit(None).cast("bigint").alias("quantity"),
+        F.lit(None).cast("bigint").alias("position_time"))
+    position_rows = positions.select(
+        "cusip", "bus_time", F.unix_micros("bus_time").alias("t_us"),
+        F.lit(POSITION).alias("side"), "bus_partition", "bus_offset", none_s.alias("price"),
+        "level", "account", "sub_account", "quantity",
+        F.col("event_time").alias("position_time"))
+    return tick_rows.unionByName(position_rows)
+
+
+def valuation_stream(positions: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Valued positions from two streams (accepted positions and ticks, both with a watermark
+    on bus_time), with the columns of the batch valuation."""
+    valued = _events(positions, ticks).groupBy("cusip").transformWithStateInPandas(
+        statefulProcessor=LastPriceProcessor(), outputStructType=OUTPUT_SCHEMA,
+        outputMode="Append", timeMode="EventTime")
+    price = F.col("price").cast("decimal(24,16)")
+    return valued.select(
+        "bus_partition", "bus_offset", "level", "cusip", "account", "sub_account", "quantity",
+        price.alias("price"), market_value(price, F.col("quantity")).alias("market_value"),
+        "position_time", "price_time")
+
+
+def start_valuations(spark: SparkSession, position_feed_path: str, price_feed_path: str,
+                     out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                     available_now: bool = True) -> StreamingQuery:
+    """Starts the valuation job over landed position and price folders, writing valued
+    positions (both levels) to a parquet folder."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    positions = feeds.position_records(jobs.read_feed(
+        spark, position_feed_path, schema=feeds.POSITION_FEED_SCHEMA,
+        max_files_per_trigger=max_files_per_trigger)).where("accepted")
+    ticks = feeds.price_records(jobs.read_feed(
+        spark, price_feed_path, max_files_per_trigger=max_files_per_trigger)).where("accepted")
+    writer = (valuation_stream(positions, ticks).writeStream.format("parquet")
+              .outputMode("append").option("path", out_path)
+              .option("checkpointLocation", checkpoint).queryName("valuations"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="10 seconds")
+    return writer.start()
