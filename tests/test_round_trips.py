@@ -63,3 +63,17 @@ def test_published_valuations_keep_exact_values(spark, folder):
     assert joined.count() == values.count()
     assert joined.where(F.col("mkt_val") != F.col("market_value")).count() == 0
     assert {r.order_id for r in parsed.select("order_id").distinct().collect()} == {"0"}
+
+
+def test_typed_tables_hold_the_accepted_records(spark, folder):
+    from ledgerline.plans import ingest
+    from ledgerline.session import scratch_dir
+
+    out = scratch_dir(spark, "typed-tables")
+    ingest.write_typed_tables(spark, folder, out, mode="overwrite")
+    orders = ingest.read_typed(spark, out, ingest.ORDER_TABLE)
+    cols = ["bus_partition", "bus_offset", "order_id", "quantity", "event_time"]
+    assert _rows(orders, cols) == _rows(batch.ingest_orders(spark, folder), cols)
+    quarantine = ingest.read_typed(spark, out, ingest.QUARANTINE_TABLE)
+    rejected = batch.validate_order_feed(spark, folder).where("not accepted").count()
+    assert quarantine.where("topic = 'in'").count() == rejected
