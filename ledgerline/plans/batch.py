@@ -4,6 +4,11 @@ Every function takes a session and the folder holding ``order_feed``, ``price_fe
 ``position_feed`` and ``bill_yields`` (parquet) and returns the result as a lazy DataFrame;
 nothing is collected. The functions read whole tables; filters and column choices reach the
 parquet scans through Catalyst.
+
+The folder may instead hold the typed tables written by :mod:`ledgerline.plans.ingest`; the
+jobs then read accepted orders, ticks and positions from there and skip the JSON parse and the
+deduplication of the raw feeds. Jobs about the raw records themselves (validation, landing
+completeness, rejected counts) need the landed feeds.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import market_value, text_key
 from ledgerline.operators import holdings, legs as leg_ops, quality, rates, valuation, windows
+from ledgerline.plans import ingest
 from ledgerline.sinks import publish
 from ledgerline.sources import feeds
 
@@ -36,16 +42,26 @@ def position_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders(spark: SparkSession, folder: str, allow_nested: bool = False) -> DataFrame:
+    if not allow_nested and ingest.is_typed(spark, folder):
+        return ingest.read_typed(spark, folder, ingest.ORDER_TABLE).select(
+            "topic", *feeds.ORDER_COLUMNS)
     return feeds.accepted_orders(order_feed(spark, folder), allow_nested)
 
 
 def ticks(spark: SparkSession, folder: str) -> DataFrame:
+    if ingest.is_typed(spark, folder):
+        return ingest.read_typed(spark, folder, ingest.TICK_TABLE).select(
+            "topic", *feeds.PRICE_COLUMNS)
     return feeds.accepted_prices(price_feed(spark, folder))
 
 
 def published_positions(spark: SparkSession, folder: str, level: str | None = None
                         ) -> DataFrame:
-    out = feeds.accepted_positions(position_feed(spark, folder))
+    if ingest.is_typed(spark, folder):
+        out = ingest.read_typed(spark, folder, ingest.POSITION_TABLE).select(
+            "topic", *feeds.POSITION_COLUMNS)
+    else:
+        out = feeds.accepted_positions(position_feed(spark, folder))
     return out if level is None else out.where(F.col("level") == F.lit(level))
 
 

@@ -1,8 +1,9 @@
 """Ingest job: parse each landed feed once into stored typed tables and a quarantine table.
 
-Analytics that read the typed tables skip the JSON parse entirely and read only the columns
-they use. Tables are partitioned by arrival date, so a job over a date range reads only those
-partitions.
+Analytics that read the typed tables skip the JSON parse and the deduplicating shuffle of the
+raw feed entirely and read only the columns they use. Tables are partitioned by arrival date, so
+a job over a date range reads only those partitions. Every job in
+:mod:`ledgerline.plans.batch` accepts such a folder in place of the landed feeds.
 """
 
 from __future__ import annotations
@@ -12,12 +13,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import rates
 from ledgerline.sources import feeds
 
 ORDER_TABLE = "orders"
 TICK_TABLE = "ticks"
 POSITION_TABLE = "positions"
 QUARANTINE_TABLE = "quarantine"
+QUOTES_TABLE = "bill_yields.parquet"
+# Written last: a folder holding it has a complete set of typed tables.
+MARKER = "_TYPED"
 
 
 def _with_date(df: DataFrame) -> DataFrame:
@@ -45,6 +50,26 @@ def write_typed_tables(spark: SparkSession, folder: str, out_dir: str,
              .partitionBy("arrival_date").parquet(os.path.join(out_dir, QUARANTINE_TABLE)))
         finally:
             records.unpersist()
+    quotes = rates.current_quotes(feeds.read_table(spark, folder, "bill_yields"))
+    quotes.write.mode(mode).parquet(os.path.join(out_dir, QUOTES_TABLE))
+    _touch(spark, os.path.join(out_dir, MARKER))
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    p, fs = _hadoop_path(spark, path)
+    fs.create(p, True).close()
+
+
+def is_typed(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds typed tables written by :func:`write_typed_tables`."""
+    p, fs = _hadoop_path(spark, os.path.join(folder, MARKER))
+    return fs.exists(p)
 
 
 def read_typed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:

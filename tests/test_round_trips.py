@@ -77,3 +77,22 @@ def test_typed_tables_hold_the_accepted_records(spark, folder):
     quarantine = ingest.read_typed(spark, out, ingest.QUARANTINE_TABLE)
     rejected = batch.validate_order_feed(spark, folder).where("not accepted").count()
     assert quarantine.where("topic = 'in'").count() == rejected
+
+
+@pytest.fixture(scope="module")
+def typed_folder(spark, folder):
+    from ledgerline.plans import ingest
+    from ledgerline.session import scratch_dir
+
+    out = scratch_dir(spark, "typed-input")
+    ingest.write_typed_tables(spark, folder, out, mode="overwrite")
+    return out
+
+
+@pytest.mark.parametrize("name", ["orders_to_positions", "positions_to_market_values",
+                                  "running_position_by_account", "end_of_day_valuation",
+                                  "bill_return_report", "revalue_accounts_on_tick"])
+def test_jobs_read_typed_tables_to_the_same_result(spark, folder, typed_folder, name):
+    raw = getattr(batch, name)(spark, folder)
+    typed = getattr(batch, name)(spark, typed_folder)
+    assert _rows(typed, raw.columns) == _rows(raw, raw.columns)
