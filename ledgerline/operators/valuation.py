@@ -102,7 +102,7 @@ def revalue_on_tick(positions: DataFrame, ticks: DataFrame) -> DataFrame:
 
 
 def value_first_arrival(positions: DataFrame, ticks: DataFrame) -> DataFrame:
-    """The original two-slot rule, per cusip: if its first record in arrival order is a tick,
+    """The two-slot rule, per cusip: if its first record in arrival order is a tick,
     positions emit, valued at the last earlier tick (trigger 'position'); if it is a position,
     ticks emit, valuing the last earlier position (trigger 'tick').
 

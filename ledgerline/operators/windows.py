@@ -75,7 +75,8 @@ def net_flow(legs: DataFrame, size_ms: int) -> DataFrame:
 
 def positions_carry_first(legs: DataFrame, size_ms: int = ONE_MINUTE) -> DataFrame:
     """Security positions that also carry the account and sub-account of the window's first leg
-    in order of (time, bus_partition, bus_offset, leg_no), as the original netting did."""
+    in order of (time, bus_partition, bus_offset, leg_no), for consumers that read one account
+    off every security total."""
     first_key = F.struct("event_time", "bus_partition", "bus_offset", "leg_no")
     grouped = legs.groupBy("cusip", event_window("ts", size_ms).alias("w"))
     return grouped.agg(

@@ -164,7 +164,7 @@ def half_minute_largest_position(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subaccount_key():
-    """The original text position key: cusip, sub-account and sub-account again, pipe-joined,
+    """The compact text position key: cusip, sub-account and sub-account again, pipe-joined,
     a null printed as ``null``; the account is left out."""
     return text_key("cusip", "sub_account", "sub_account")
 
