@@ -147,3 +147,107 @@ def start_valuations(spark: SparkSession, position_feed_path: str, price_feed_pa
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
     return writer.start()
+
+
+FIRST_ARRIVAL_SCHEMA = ("trigger string, bus_partition int, bus_offset long, cusip string, "
+                        "account string, sub_account string, quantity long, price string")
+
+
+class FirstArrivalProcessor(StatefulProcessor):
+    """The two-slot rule per security: one price slot, one position slot, and the side that
+    arrived first. If a tick came first, each position emits, valued at the price slot
+    (trigger 'position'); if a position came first, each tick emits, valuing the position slot
+    (trigger 'tick'). Records are taken in arrival order once the watermark passes them."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.price = handle.getValueState("price", "price string")
+        self.position = handle.getValueState(
+            "position", "quantity long, account string, sub_account string")
+        self.first = handle.getValueState("first", "side int")
+        self.pending = handle.getListState("pending", EVENT_FIELDS)
+
+    def _advance(self, key, watermark_ms: int) -> pd.DataFrame:
+        pending = [tuple(x) for x in self.pending.get()] if self.pending.exists() else []
+        pending.sort(key=lambda e: (e[0], e[1], e[2], e[3]))
+        final_upto_us = watermark_ms * 1000
+        ready = [e for e in pending if e[0] < final_upto_us]
+        keep = [e for e in pending if e[0] >= final_upto_us]
+        price = self.price.get()[0] if self.price.exists() else None
+        position = tuple(self.position.get()) if self.position.exists() else None
+        first = self.first.get()[0] if self.first.exists() else None
+        out = []
+        for _t, side, part, offset, p, _level, account, sub, qty, _pos_time in ready:
+            if first is None:
+                first = side
+            if side == TICK:
+                if first == POSITION and position is not None:
+                    out.append(("tick", part, offset, key[0], position[1], position[2],
+                                position[0], p))
+                price = p
+            else:
+                if first == TICK and price is not None:
+                    out.append(("position", part, offset, key[0], account, sub, qty, price))
+                position = (qty, account, sub)
+        if price is not None:
+            self.price.update((price,))
+        if position is not None:
+            self.position.update(position)
+        if first is not None:
+            self.first.update((first,))
+        self.pending.clear()
+        if keep:
+            self.pending.put(keep)
+            self.handle.registerTimer(min(e[0] for e in keep) // 1000 + 1)
+        columns = [c.split()[0] for c in FIRST_ARRIVAL_SCHEMA.split(", ")]
+        return pd.DataFrame(out, columns=columns)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for pdf in rows:
+            events = pdf.drop(columns=["cusip", "bus_time"]).astype(object)
+            self.pending.appendList([_plain(r)
+                                     for r in events.itertuples(index=False, name=None)])
+        out = self._advance(key, timerValues.getCurrentWatermarkInMs())
+        if len(out):
+            yield out
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        out = self._advance(key, timerValues.getCurrentWatermarkInMs())
+        if len(out):
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def first_arrival_stream(positions: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The two-slot valuation on streams of one level's positions and of ticks."""
+    valued = _events(positions, ticks).groupBy("cusip").transformWithStateInPandas(
+        statefulProcessor=FirstArrivalProcessor(), outputStructType=FIRST_ARRIVAL_SCHEMA,
+        outputMode="Append", timeMode="EventTime")
+    price = F.col("price").cast("decimal(24,16)")
+    return valued.select(
+        "trigger", "bus_partition", "bus_offset", "cusip", "account", "sub_account",
+        "quantity", price.alias("price"),
+        market_value(price, F.col("quantity")).alias("market_value"))
+
+
+def start_first_arrival(spark: SparkSession, position_feed_path: str, price_feed_path: str,
+                        out_path: str, checkpoint: str, level: str = "symbol",
+                        max_files_per_trigger: int | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Starts the two-slot valuation for one position level, writing to a parquet folder."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    positions = feeds.position_records(jobs.read_feed(
+        spark, position_feed_path, schema=feeds.POSITION_FEED_SCHEMA,
+        max_files_per_trigger=max_files_per_trigger)).where(
+        F.col("accepted") & (F.col("level") == F.lit(level)))
+    ticks = feeds.price_records(jobs.read_feed(
+        spark, price_feed_path, max_files_per_trigger=max_files_per_trigger)).where("accepted")
+    writer = (first_arrival_stream(positions, ticks).writeStream.format("parquet")
+              .outputMode("append").option("path", out_path)
+              .option("checkpointLocation", checkpoint).queryName(f"first_arrival_{level}"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="10 seconds")
+    return writer.start()
