@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
 
-#: Regular expression of the white space that separates words: space, tab to carriage return.
-WORD_GAP = r"[\x20\x09-\x0D]+"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -11,14 +11,17 @@ votes, of which there are at most 3 to the number of rules.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import WORD_GAP, let, saved
+from ledgerline.llm.common import let, saved
 
 GOOD, BAD, ABSTAIN = 1, -1, 0
 WINDOW = 8
+#: Characters that separate words, as a space does.
+WORD_GAPS = "\t\n\v\f\r"
 
 #: Each rule's conditions for calling a document good and bad, on the counts of text_counts. A
 #: rule that only looks for a defect never calls a document good.
@@ -42,8 +45,9 @@ START_WEIGHT = 5.0
 FALSE_ALARMS, CONTENT = 0.002, 0.6
 
 
-def repeated_words(words: Column) -> Column:
-    """Number of words that lie in a window of 8 words that the text has twice or more."""
+def repeated_words(hashes: Column) -> Column:
+    """Number of words that lie in a window of 8 words that the text has twice or more, from the
+    words' hashes."""
     def covered(windows: Column) -> Column:
         placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
@@ -58,12 +62,15 @@ def repeated_words(words: Column) -> Column:
 
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(let(placed, repeats))
 
-    def windows_of(h: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(h) - WINDOW + 1)
-        return F.when(F.size(h) < WINDOW, F.lit(0)).otherwise(
-            let(F.transform(starts, lambda i: F.xxhash64(F.slice(h, i, F.lit(WINDOW)))), covered))
+    def windows_of(pairs: Column) -> Column:
+        """Hashes of windows of 8 words, of four hashes of two words each."""
+        starts = F.slice(pairs, F.lit(1), F.greatest(F.size(pairs) - WINDOW + 2, F.lit(0)))
+        return let(F.transform(starts, lambda p, i: F.xxhash64(p, *[F.get(pairs, i + k) for k in range(2, WINDOW, 2)])), covered)
 
-    return let(F.transform(words, lambda w: F.xxhash64(w)), windows_of)
+    def pairs_of(hashes: Column) -> Column:
+        return let(F.transform(F.slice(hashes, F.lit(2), F.size(hashes)), lambda h, i: F.xxhash64(F.get(hashes, i), h)), windows_of)
+
+    return let(hashes, pairs_of)
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -71,14 +78,16 @@ def text_counts(docs: DataFrame) -> DataFrame:
     def without(pattern: str) -> Column:
         return F.length("_text") - F.length(F.regexp_replace("_text", pattern, ""))
 
+    spaced = reduce(lambda text, gap: F.replace(text, F.lit(gap), F.lit(" ")), WORD_GAPS, F.col("_text"))
     parts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")).select(
-        "doc_id", "_text", F.array_remove(F.split("_text", WORD_GAP), "").alias("_words"),
+        "doc_id", "_text", F.array_remove(F.split(spaced, " "), "").alias("_words"),
         F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"))
+    parts = parts.select("*", F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"))
     counts = {
-        "n_words": F.size("_words"), "word_chars": F.length(F.array_join("_words", "")),
+        "n_words": F.size("_hashes"), "word_chars": F.length(F.array_join("_words", "")),
         "n_symbols": without(r"[#*$%&|<>]+"), "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_repeat_words": repeated_words(F.col("_words")), "n_lines": F.size("_lines"),
-        "n_distinct": F.size(F.array_distinct("_words")), "n_capitals": without(r"\p{Lu}+"),
+        "n_repeat_words": repeated_words(F.col("_hashes")), "n_lines": F.size("_lines"),
+        "n_distinct": F.size(F.array_distinct("_hashes")), "n_capitals": without(r"\p{Lu}+"),
     }
     return parts.select("doc_id", *[c.cast("long").alias(name) for name, c in counts.items()])
 
