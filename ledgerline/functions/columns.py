@@ -12,9 +12,6 @@ ARRIVAL_OFFSET_MS = 5_000
 
 PRICE_TYPE = "decimal(24,16)"
 VALUE_TYPE = "decimal(38,16)"
-# Widest integer cast that keeps decimal(24,16) x integer exact at scale 16 (24 + 13 + 1 = 38).
-EXACT_QUANTITY_TYPE = "decimal(13,0)"
-EXACT_QUANTITY_LIMIT = 10 ** 13
 
 
 def col(c) -> Column:
@@ -37,12 +34,6 @@ def window_end_ms(t_ms, size_ms: int) -> Column:
     return t - F.pmod(t, F.lit(size_ms)) + F.lit(size_ms)
 
 
-def time_bucket(t_ms, bucket_ms: int) -> Column:
-    """Index of the epoch-aligned bucket of width ``bucket_ms`` that holds ``t_ms``."""
-    t = col(t_ms)
-    return F.floor(t / F.lit(bucket_ms)).cast("bigint")
-
-
 def signed_quantity(quantity, side) -> Column:
     """A leg's quantity as a 64-bit integer: positive for BUY, negative for any other side
     (including null)."""
@@ -51,25 +42,30 @@ def signed_quantity(quantity, side) -> Column:
 
 
 def market_value(price, quantity) -> Column:
-    """price x quantity as decimal(38,16).
+    """price x quantity as decimal(38,16), exact for every 64-bit quantity.
 
-    Exact for |quantity| < 10^13, which covers every realistic position. Beyond that Spark's
-    decimal rules keep fewer places, so the value is rounded rather than failing the query.
+    Whole units and fraction of the price are multiplied apart, as one product would need more
+    digits than a decimal has. A value beyond 10^21 is null.
     """
     p = col(price).cast(PRICE_TYPE)
-    q = col(quantity)
-    exact = p * q.cast(EXACT_QUANTITY_TYPE)
-    wide = p.cast("decimal(38,16)") * q.cast("decimal(38,0)")
-    return (F.when(F.abs(q) < F.lit(EXACT_QUANTITY_LIMIT), exact.cast(VALUE_TYPE))
-            .otherwise(wide.cast(VALUE_TYPE)))
+    q = col(quantity).cast("decimal(19,0)")
+    whole = p.cast("bigint")
+    fraction = (p - whole).cast("decimal(16,16)")
+    return ((whole.cast("decimal(8,0)") * q).try_cast("decimal(37,16)")
+            + (fraction * q).cast("decimal(37,16)")).cast(VALUE_TYPE)
+
+
+def utc_date(ts) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_millis(col(ts)) / F.lit(86_400_000)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session's time zone."""
+    seconds = F.unix_seconds(col(ts))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 
 def text_key(*parts) -> Column:
     """Pipe-joined text key in which a null part prints as ``null``."""
     return F.concat_ws("|", *[F.coalesce(col(p), F.lit("null")) for p in parts])
-
-
-def group_key(*cols) -> Column:
-    """A struct of grouping columns. Structs compare equal when their null fields line up, so
-    joining or partitioning on this one column treats null keys as one group."""
-    return F.struct(*[col(c) for c in cols])

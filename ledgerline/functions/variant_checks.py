@@ -17,10 +17,20 @@ _PLAIN_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _EXPONENT_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+$"
 
 
-def parse(value: Column) -> Column:
-    """The message as VARIANT, or null when it is not valid JSON (truncated, empty, duplicate
-    keys)."""
-    return F.try_parse_json(value)
+def parse_before(value: Column, last: Column) -> Column:
+    """The message and the number ``last`` as one VARIANT array, null when the message is not
+    valid JSON (truncated, empty, duplicate keys).
+
+    A parser stops after the first complete value, so text after it would go unseen; in an array
+    that text breaks the array or adds elements. White space after the message is harmless.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), last.cast("string"), F.lit("]")))
+
+
+def only_one_before(array: Column, last: Column) -> Column:
+    """Whether an array of :func:`parse_before` holds one message and then ``last``, no more."""
+    return ((F.try_variant_get(array, "$[1]", "bigint") == last)
+            & F.try_variant_get(array, "$[2]", "variant").isNull())
 
 
 def field(v: Column, name: str) -> Column:
@@ -127,8 +137,3 @@ def first_reason(*checks: tuple[Column, str | Column]) -> Column:
         expr = F.when(~F.coalesce(ok, F.lit(False)), msg).otherwise(
             expr if expr is not None else F.lit(None).cast("string"))
     return expr
-
-
-def complete_object_text(value: Column) -> Column:
-    """The text ends where its one top-level object ends (no trailing junk)."""
-    return F.rtrim(value).endswith("}")

@@ -17,17 +17,21 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import ARRIVAL_OFFSET_MS, arrival_ms, signed_quantity
 
+LAST_TIMESTAMP_MS = 9_200_000_000_000_000
+
 LEG_COLUMNS = ["bus_partition", "bus_offset", "leg_no", "order_id", "cusip", "account",
                "sub_account", "quantity", "event_time"]
 
 
 def order_time(orders: DataFrame, time: str = "arrival",
                offset_ms: int = ARRIVAL_OFFSET_MS) -> DataFrame:
-    """Adds ``t``: the order's time in epoch ms, by arrival or by payload."""
+    """Adds ``t``: the order's time in epoch ms, by arrival or by payload. Payload times that no
+    timestamp can hold (beyond the year 294,000) belong to no window; their orders are left out."""
     if time == "arrival":
         return orders.withColumn("t", arrival_ms("bus_time", offset_ms))
     if time == "payload":
-        return orders.withColumn("t", F.col("event_time"))
+        return orders.where(F.col("event_time").between(-LAST_TIMESTAMP_MS, LAST_TIMESTAMP_MS)
+                            ).withColumn("t", F.col("event_time"))
     raise ValueError(f"time must be 'arrival' or 'payload', not {time!r}")
 
 

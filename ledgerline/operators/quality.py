@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import utc_hour
+
 # Out-of-order allowance of the live order stream: orders may lag their arrival by this much.
 LATENESS_ALLOWANCE_MS = 55_000
 
@@ -55,7 +57,7 @@ def rejected_record_counts(*records: DataFrame) -> DataFrame:
     for r in records:
         part = r.select("topic", "bus_time", "accepted")
         verdicts = part if verdicts is None else verdicts.unionByName(part)
-    return (verdicts.groupBy("topic", F.date_trunc("hour", "bus_time").alias("hour_start"))
+    return (verdicts.groupBy("topic", utc_hour("bus_time").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count(F.when(~F.col("accepted"), F.lit(1))).alias("rejected")))
 

@@ -5,8 +5,7 @@ Every function takes a session and the folder holding ``order_feed``, ``price_fe
 nothing is collected. The functions read whole tables; filters and column choices reach the
 parquet scans through Catalyst.
 
-The folder may instead hold the typed tables written by :mod:`ledgerline.plans.ingest`; the
-jobs then read accepted orders, ticks and positions from there and skip the JSON parse and the
+A folder given as ``ingest.TypedTables(path)`` holds typed tables instead; the jobs then read accepted orders, ticks and positions from there and skip the JSON parse and the
 deduplication of the raw feeds. Jobs about the raw records themselves (validation, landing
 completeness, rejected counts) need the landed feeds.
 """
@@ -42,14 +41,14 @@ def position_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders(spark: SparkSession, folder: str, allow_nested: bool = False) -> DataFrame:
-    if not allow_nested and ingest.is_typed(spark, folder):
+    if not allow_nested and isinstance(folder, ingest.TypedTables):
         return ingest.read_typed(spark, folder, ingest.ORDER_TABLE).select(
             "topic", *feeds.ORDER_COLUMNS)
     return feeds.accepted_orders(order_feed(spark, folder), allow_nested)
 
 
 def ticks(spark: SparkSession, folder: str) -> DataFrame:
-    if ingest.is_typed(spark, folder):
+    if isinstance(folder, ingest.TypedTables):
         return ingest.read_typed(spark, folder, ingest.TICK_TABLE).select(
             "topic", *feeds.PRICE_COLUMNS)
     return feeds.accepted_prices(price_feed(spark, folder))
@@ -57,7 +56,7 @@ def ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 def published_positions(spark: SparkSession, folder: str, level: str | None = None
                         ) -> DataFrame:
-    if ingest.is_typed(spark, folder):
+    if isinstance(folder, ingest.TypedTables):
         out = ingest.read_typed(spark, folder, ingest.POSITION_TABLE).select(
             "topic", *feeds.POSITION_COLUMNS)
     else:

@@ -92,22 +92,12 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 # Staged parsing
 # ---------------------------------------------------------------------------------------------
 
-def spread_for_parsing(records: DataFrame) -> DataFrame:
-    """Spread a batch feed over every core before the JSON parse when its scan yields fewer
-    input partitions than the cluster has cores (a small feed stored as one row group). Large
-    feeds split into many partitions on their own and pass through unchanged."""
-    if records.isStreaming:
-        return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores)
-
-
 def _parse_stage(records: DataFrame, fields: list[str]) -> DataFrame:
     """Parse once, then pick every wire field once: ``_v`` (the message), ``_keys`` (its field
     names) and one VARIANT column ``_f_<field>`` per wire field."""
-    parsed = spread_for_parsing(records).withColumn("_v", vc.parse(F.col("value")))
+    parsed = records.withColumn("_alone", vc.parse_before(F.col("value"), F.col("bus_offset"))).select(
+        "*", F.try_variant_get("_alone", "$[0]", "variant").alias("_v"),
+        vc.only_one_before(F.col("_alone"), F.col("bus_offset")).alias("_complete")).drop("_alone")
     v = F.col("_v")
     return parsed.select(
         "*",
@@ -184,21 +174,24 @@ def _message_checks() -> list:
         (F.trim(value) != F.lit(""), "value is empty"),
         (F.col("_v").isNotNull(), "value is not valid JSON (truncated or malformed)"),
         (F.col("_keys").isNotNull(), "value is not a JSON object"),
-        (vc.complete_object_text(value), "text follows the JSON object"),
+        (F.col("_complete"), "text follows the JSON object"),
     ]
 
 
-def _with_verdict(df: DataFrame, reason: Column, typed: list[Column]) -> DataFrame:
+def _with_verdict(df: DataFrame, reason: Column, typed: list[Column], copies: bool = False
+                  ) -> DataFrame:
     """The verdict and typed columns of every stored row, then one row per bus record.
 
     Stored copies are identical, so they get identical verdicts and deduplicating after the
     parse is the same as before it. Doing it after has two effects: parsing runs in the scan
     tasks, and the deduplicating aggregate stands between the parse and any later filter on
     ``accepted``, so the optimizer cannot inline the parse into that filter.
+    ``copies`` keeps stored copies, for results that they don't change.
     """
     out = df.select("topic", "bus_partition", "bus_offset", "bus_time", "value",
                     reason.alias("reason"), *typed)
-    return distinct_records(out.withColumn("accepted", F.col("reason").isNull()))
+    out = out.withColumn("accepted", F.col("reason").isNull())
+    return out if copies else distinct_records(out)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -336,7 +329,7 @@ def rejected(records: DataFrame) -> DataFrame:
 # Prices
 # ---------------------------------------------------------------------------------------------
 
-def price_records(feed: DataFrame) -> DataFrame:
+def price_records(feed: DataFrame, copies: bool = False) -> DataFrame:
     """Every distinct price bus record with its verdict and typed tick columns.
 
     Accepted: one complete JSON object with only tick fields; text fields text or null; cusip
@@ -361,7 +354,7 @@ def price_records(feed: DataFrame) -> DataFrame:
         _decimal("price").alias("price"),
         _integer_or_zero("timestamp", "bigint").alias("event_time"),
         _integer_or_zero("effectiveDateTime", "bigint").alias("effective_time"),
-    ])
+    ], copies)
 
 
 PRICE_COLUMNS = ["bus_partition", "bus_offset", "bus_time", "price_id", "cusip", "price",
@@ -387,7 +380,7 @@ def position_level(topic: Column) -> Column:
     return expr
 
 
-def position_records(feed: DataFrame) -> DataFrame:
+def position_records(feed: DataFrame, copies: bool = False) -> DataFrame:
     """Every distinct position bus record with its verdict and typed columns.
 
     Accepted: one complete JSON object with only the wide position fields, a non-null text cusip
@@ -406,7 +399,7 @@ def position_records(feed: DataFrame) -> DataFrame:
         _text_value("subAccount").alias("sub_account"),
         _integer_or_zero("quantity", "bigint").alias("quantity"),
         _integer_or_zero("timestamp", "bigint").alias("event_time"),
-    ])
+    ], copies)
 
 
 POSITION_COLUMNS = ["bus_partition", "bus_offset", "bus_time", "level", "cusip", "account",

@@ -70,7 +70,8 @@ def test_typed_tables_hold_the_accepted_records(spark, folder):
     from ledgerline.session import scratch_dir
 
     out = scratch_dir(spark, "typed-tables")
-    ingest.write_typed_tables(spark, folder, out, mode="overwrite")
+    for _ in range(2):  # a rerun replaces all, the quarantine too
+        ingest.write_typed_tables(spark, folder, out, mode="overwrite")
     orders = ingest.read_typed(spark, out, ingest.ORDER_TABLE)
     cols = ["bus_partition", "bus_offset", "order_id", "quantity", "event_time"]
     assert _rows(orders, cols) == _rows(batch.ingest_orders(spark, folder), cols)
@@ -86,7 +87,7 @@ def typed_folder(spark, folder):
 
     out = scratch_dir(spark, "typed-input")
     ingest.write_typed_tables(spark, folder, out, mode="overwrite")
-    return out
+    return ingest.TypedTables(out)
 
 
 @pytest.mark.parametrize("name", ["orders_to_positions", "positions_to_market_values",
