@@ -27,55 +27,20 @@ from ledgerline.llm.common import before_totals, saved
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END = 0
-DIMENSIONS, CURVE_BITS = 4, 8
-CHUNK_TEXTS, KNOWN_WORDS = 128, 300_000
+DIMENSIONS, CURVE_BITS, HASHES = 4, 8, 1024
+CHUNK_TEXTS = 128
 
 
 class Tokenizer:
-    """Token ids of texts by byte-pair encoding; strings of special tokens are ordinary text.
-
-    A word after a single space is always split off from what stands before, so its ids can be
-    remembered. Texts with other runs of white space are encoded as a whole.
-    """
+    """Token ids of texts by byte-pair encoding; strings of special tokens are ordinary text."""
 
     def __init__(self, ranks: bytes) -> None:
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-        self.starts_word = np.zeros(max(table.values()) + 1, dtype=bool)
-        self.starts_word[[i for token, i in table.items() if token[:1] == b" "]] = True
-        self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
 
-    def learn(self, words: set[str]) -> None:
-        """Encode new words in one go; each token that starts with a space starts a word."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known and w and not w[0].isspace() and not w[-1].isspace()]
-        if new:
-            ids = self.ids(" " + " ".join(new))
-            ends = np.append(np.flatnonzero(self.starts_word[ids])[1:], len(ids)) * 4
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(new, ends.tolist()):
-                self.known[word] = data[begin:end]
-                begin = end
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for at in range(0, len(texts), CHUNK_TEXTS):
-            chunk = texts[at:at + CHUNK_TEXTS]
-            parts = [t.split(" ") for t in chunk]
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            self.learn({w for p in parts for w in p[1:]})
-            for text, (first, *rest) in zip(chunk, parts):
-                try:
-                    tail = b"".join(map(self.known.__getitem__, rest))
-                except KeyError:
-                    yield self.ids(text)
-                else:
-                    yield np.concatenate([self.ids(first), np.frombuffer(tail, dtype="<u4")])
-
 
 @lru_cache(maxsize=1)
 def _tokenizer(ranks: bytes) -> Tokenizer:
@@ -83,9 +48,15 @@ def _tokenizer(ranks: bytes) -> Tokenizer:
 
 
 @lru_cache(maxsize=1)
-def _directions(tokens: int) -> np.ndarray:
-    """What each token adds in each dimension: a hash of the token picks a direction."""
-    return np.random.default_rng(5).normal(size=(tokens, DIMENSIONS)).astype(np.float32)
+def _directions() -> np.ndarray:
+    """The projection of hashed document vectors to the curve's dimensions."""
+    return np.random.default_rng(5).normal(size=(HASHES, DIMENSIONS))
+
+
+def stored(ids: np.ndarray) -> bytes:
+    """Ids as 16-bit numbers, marked by a leading 0, if all fit; else 32-bit after a leading 1."""
+    wide = bool(len(ids)) and int(ids.max()) > 0xFFFF
+    return (b"\x01" + ids.tobytes()) if wide else (b"\x00" + ids.astype("<u2").tobytes())
 
 
 def hilbert_keys(places: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
@@ -114,22 +85,23 @@ def hilbert_keys(places: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
 
 def tokenize(docs: DataFrame, ranks_path: str) -> DataFrame:
     """(row, doc_id, n, ids, place) per row: a random number for the row, its count of tokens with
-    the end, the ids as 32-bit numbers, and its projected vector."""
+    the end, the ids as ``stored``, and its projected vector."""
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(ranks.value)
-        directions = _directions(len(tokenizer.starts_word))
+        directions = _directions()
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK_TEXTS):
                 part = batch.slice(at, CHUNK_TEXTS)
                 n, data, places = [], [], []
-                for ids in tokenizer.encode([t or "" for t in part.column(1).to_pylist()]):
-                    total = sum((directions[ids[i:i + 65_536]].sum(axis=0, dtype=float) for i in range(0, len(ids), 65_536)), np.zeros(DIMENSIONS))
-                    places.append((total / max(len(ids), 1)).tolist())
+                for text in part.column(1).to_pylist():
+                    ids = tokenizer.ids(text or "")
+                    hashed = np.bincount(ids % HASHES, minlength=HASHES)
+                    places.append((hashed @ directions / max(len(ids), 1)).tolist())
                     n.append(len(ids) + 1)
-                    data.append(np.append(ids, np.uint32(END)).astype("<u4").tobytes())
+                    data.append(stored(np.append(ids, np.uint32(END)).astype("<u4")))
                 rows = np.frombuffer(os.urandom(8 * len(n)), dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows), part.column(0), pa.array(n, pa.int64()), pa.array(data, pa.binary()), pa.array(places, pa.list_(pa.float64()))],
@@ -166,6 +138,7 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 1024) -> DataFrame:
                 out = []
                 for doc_id, n, ids, position in zip(*(c.to_pylist() for c in batch.slice(at, CHUNK_TEXTS).columns)):
                     start = 0
+                    ids = np.frombuffer(ids, "<u4" if ids[0] else "<u2", offset=1).astype("<u4").tobytes()
                     while start < n:
                         sequence, offset = divmod(position + start, length)
                         end = min(n, start + length - offset)
