@@ -55,6 +55,11 @@ def market_value(price, quantity) -> Column:
             + (fraction * q).cast("decimal(37,16)")).cast(VALUE_TYPE)
 
 
+def minus(a, b) -> Column:
+    """The exact difference of two values below 10^21, as decimal(38,16)."""
+    return col(a).try_cast("decimal(37,16)") - col(b).try_cast("decimal(37,16)")
+
+
 def utc_date(ts) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_millis(col(ts)) / F.lit(86_400_000)).cast("int"))

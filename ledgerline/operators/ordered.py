@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default bucket width: ten minutes, for order columns that start with a time in epoch ms.
-# Pass the width in the unit of the first order column.
-DEFAULT_BUCKET_MS = 600_000
+# Default bucket width: ten seconds, for order columns that start with a time in epoch ms. The
+# hottest security's bucket then stays small in dense feeds, and a security has at most a few
+# thousand buckets a day. Pass the width in the unit of the first order column.
+DEFAULT_BUCKET_MS = 10_000
 
 _KEY = "_scan_key"
 _BUCKET = "_scan_bucket"
@@ -79,6 +80,29 @@ def running_sum_and_next(df: DataFrame, keys: list[str], time_col: str, value: s
             .drop(_KEY, _BUCKET, "_seed", "_next_bucket_first"))
 
 
+def running_sum_and_previous(df: DataFrame, keys: list[str], order: list[str], value: str,
+                             sum_out: str, carried: str, previous_out: str,
+                             bucket_width: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Adds the running sum of ``value`` up to this row and ``previous_out``: the column
+    ``carried`` of the key's row before this one (null for its first row)."""
+    base = _bucketed(df, keys, order[0], bucket_width)
+    boxed = F.struct(F.col(carried).alias("v"))
+    per_bucket = base.groupBy(_KEY, _BUCKET).agg(
+        F.sum(value).alias("_bucket_sum"),
+        F.max_by(boxed, F.struct(*[F.col(c) for c in order])).alias("_bucket_last"))
+    before = _by_key().rowsBetween(Window.unboundedPreceding, -1)
+    seed = per_bucket.select(
+        _KEY, _BUCKET,
+        F.coalesce(F.sum("_bucket_sum").over(before), F.lit(0).cast("bigint")).alias("_seed"),
+        F.lag("_bucket_last").over(_by_key()).alias("_seed_last"))
+    inside = _in_bucket(order)
+    running = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (base.join(seed, [_KEY, _BUCKET])
+            .withColumn(sum_out, F.col("_seed") + running)
+            .withColumn(previous_out, F.coalesce(F.lag(boxed).over(inside), F.col("_seed_last"))["v"])
+            .drop(_KEY, _BUCKET, "_seed", "_seed_last"))
+
+
 def last_before(df: DataFrame, keys: list[str], order: list[str], value: str | Column, out: str,
                 bucket_width: int = DEFAULT_BUCKET_MS, inclusive: bool = True) -> DataFrame:
     """Adds ``out``: the last non-null ``value`` of the key in ``order`` up to this row

@@ -15,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import ARRIVAL_OFFSET_MS, arrival_ms, market_value
+from ledgerline.functions.columns import ARRIVAL_OFFSET_MS, arrival_ms, market_value, window_end_ms
 from ledgerline.operators import ordered
 
 TICK, POSITION = 0, 1
-# Arrival order uses bus time in microseconds; buckets of ten minutes in that unit.
+# Arrival order uses bus time in microseconds.
 ARRIVAL_BUCKET_US = ordered.DEFAULT_BUCKET_MS * 1000
+# Accounts' holdings are carried into each bucket with ticks, so these buckets are wider.
+HOLDING_BUCKET_US = 600_000_000
 ORDER = ["_t", "_side", "bus_partition", "bus_offset"]
 
 
@@ -126,7 +128,7 @@ def value_first_arrival(positions: DataFrame, ticks: DataFrame) -> DataFrame:
 
 
 def revalue_accounts_on_tick(positions: DataFrame, ticks: DataFrame,
-                             bucket_us: int = ARRIVAL_BUCKET_US) -> DataFrame:
+                             bucket_us: int = HOLDING_BUCKET_US) -> DataFrame:
     """Each tick values the latest earlier position of every (account, sub_account) of its
     cusip: one row per tick and holding key.
 
@@ -175,25 +177,32 @@ def revalue_accounts_on_tick(positions: DataFrame, ticks: DataFrame,
         .alias("market_value"))
 
 
-def value_windows(positions: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Window positions (``level, cusip, account, sub_account, window_end, quantity``) valued at
-    the cusip's last tick with tick time (arrival minus 5 s, epoch ms) at or before the window's
-    last millisecond, ticks ordered by (tick time, bus_partition, bus_offset). Positions with no
-    such tick give no row."""
+def last_tick_at(events: DataFrame, ticks: DataFrame) -> DataFrame:
+    """``events`` (``cusip``, a time ``_t`` in epoch ms and the rest in a struct ``_pos``) with
+    ``tick``: price and time of the cusip's last tick at or before ``_t``, ticks ordered by (tick
+    time, bus_partition, bus_offset). A tick's time is its arrival minus 5 s."""
     tick_time = arrival_ms("bus_time", ARRIVAL_OFFSET_MS)
     tick_rows = ticks.select(
         "cusip", tick_time.alias("_t"), F.lit(TICK).alias("_side"), "bus_partition",
         "bus_offset", F.struct("price", tick_time.alias("price_time")).alias("_tick"),
-        F.lit(None).cast("struct<level:string,account:string,sub_account:string,"
-                         "window_end:bigint,quantity:bigint>").alias("_pos"))
-    position_rows = positions.select(
-        "cusip", (F.col("window_end") - F.lit(1)).alias("_t"), F.lit(POSITION).alias("_side"),
+        F.lit(None).cast(events.schema["_pos"].dataType).alias("_pos"))
+    event_rows = events.select(
+        "cusip", "_t", F.lit(POSITION).alias("_side"),
         F.lit(0).alias("bus_partition"), F.lit(0).cast("bigint").alias("bus_offset"),
-        F.lit(None).cast("struct<price:decimal(24,16),price_time:bigint>").alias("_tick"),
-        F.struct("level", "account", "sub_account", "window_end", "quantity").alias("_pos"))
-    scanned = ordered.last_before(tick_rows.unionByName(position_rows), ["cusip"], ORDER,
+        F.lit(None).cast("struct<price:decimal(24,16),price_time:bigint>").alias("_tick"), "_pos")
+    scanned = ordered.last_before(tick_rows.unionByName(event_rows), ["cusip"], ORDER,
                                   "_tick", "tick")
-    found = scanned.where((F.col("_side") == F.lit(POSITION)) & F.col("tick").isNotNull())
+    return scanned.where(F.col("_side") == F.lit(POSITION)).select("cusip", "_t", "_pos", "tick")
+
+
+def value_windows(positions: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Window positions (``level, cusip, account, sub_account, window_end, quantity``) valued at
+    the cusip's last tick at or before the window's last millisecond. Positions with no such tick
+    give no row."""
+    ends = positions.select(
+        "cusip", (F.col("window_end") - F.lit(1)).alias("_t"),
+        F.struct("level", "account", "sub_account", "window_end", "quantity").alias("_pos"))
+    found = last_tick_at(ends, ticks).where(F.col("tick").isNotNull())
     return found.select(
         "_pos.level", "cusip", "_pos.account", "_pos.sub_account", "_pos.window_end",
         "_pos.quantity", F.col("tick.price").alias("price"),
@@ -201,6 +210,34 @@ def value_windows(positions: DataFrame, ticks: DataFrame) -> DataFrame:
         F.col("tick.price_time").alias("price_time"))
 
 
+def price_trades(legs: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Legs with the ``price`` of their cusip's last tick at or before the leg's time, null if
+    there is none: ``cusip, account, sub_account, event_time, quantity, price``."""
+    trades = legs.select("cusip", F.col("event_time").alias("_t"),
+                         F.struct("account", "sub_account", "quantity").alias("_pos"))
+    return last_tick_at(trades, ticks).select(
+        "cusip", "_pos.account", "_pos.sub_account", F.col("_t").alias("event_time"),
+        "_pos.quantity", F.col("tick.price").alias("price"))
+
+
+def stale_prices(valued: DataFrame, max_age_ms: int) -> DataFrame:
+    """Of valued windows (see :func:`value_windows`), the securities and window ends whose price
+    is older than ``max_age_ms``: ``cusip, window_end, price, price_time, age_ms``."""
+    age = F.col("window_end") - F.col("price_time")
+    return (valued.select("cusip", "window_end", "price", "price_time", age.alias("age_ms"))
+            .where(F.col("age_ms") > F.lit(max_age_ms)).distinct())
+
+
+def price_bars(ticks: DataFrame, size_ms: int) -> DataFrame:
+    """Opening, highest, lowest and closing price and the number of ticks per cusip and window.
+    ``ticks`` carry ``tick_time`` in epoch ms."""
+    order = F.struct("tick_time", "bus_partition", "bus_offset")
+    return ticks.groupBy("cusip", window_end_ms("tick_time", size_ms).alias("window_end")).agg(
+        F.min_by("price", order).alias("open"), F.max("price").alias("high"),
+        F.min("price").alias("low"), F.max_by("price", order).alias("close"),
+        F.count(F.lit(1)).alias("ticks"))
+
+
 def latest_by(df: DataFrame, keys: list[str], order: list[str], values: list[str | Column]
               ) -> DataFrame:
     """One row per key: ``values`` of its last row in ``order``. A partial aggregate, so a hot

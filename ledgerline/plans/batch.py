@@ -15,13 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import market_value, text_key
+from ledgerline.functions.columns import arrival_ms, market_value, text_key, utc_date
 from ledgerline.operators import holdings, legs as leg_ops, quality, rates, valuation, windows
+from ledgerline.operators.limits import limit_crossings, with_limit
 from ledgerline.plans import ingest
+from ledgerline.session import stored
 from ledgerline.sinks import publish
 from ledgerline.sources import feeds
 
 POSITION_COLUMNS = ["level", "cusip", "account", "sub_account", "window_end", "quantity"]
+# One account's legs in a security are few, so its scans use wide time buckets.
+ACCOUNT_BUCKET_MS = 600_000
 
 
 # ---------------------------------------------------------------------------------------------
@@ -189,7 +193,7 @@ def running_position_by_security(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_position_by_account(spark: SparkSession, folder: str) -> DataFrame:
-    out = holdings.running_position(legs(spark, folder), windows.ACCOUNT)
+    out = holdings.running_position(legs(spark, folder), windows.ACCOUNT, ACCOUNT_BUCKET_MS)
     return out.select("bus_partition", "bus_offset", "leg_no", "cusip", "account",
                       "sub_account", "event_time", "quantity", "position")
 
@@ -199,22 +203,48 @@ def orders_to_settled_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settled_by_account(spark: SparkSession, folder: str) -> DataFrame:
-    return holdings.settled_positions(legs(spark, folder), windows.ACCOUNT, 50_000)
+    return holdings.settled_positions(legs(spark, folder), windows.ACCOUNT, 50_000,
+                                      ACCOUNT_BUCKET_MS)
 
 
 def end_of_day_holdings(spark: SparkSession, folder: str) -> DataFrame:
     return holdings.end_of_day_holdings(legs(spark, folder), windows.ACCOUNT)
 
 
+def timed_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    return ticks(spark, folder).withColumn("tick_time", arrival_ms("bus_time"))
+
+
 def end_of_day_valuation(spark: SparkSession, folder: str) -> DataFrame:
-    held = end_of_day_holdings(spark, folder)
-    tk = ticks(spark, folder).withColumn("tick_time", F.unix_millis("bus_time") - F.lit(5_000))
-    prices = holdings.daily_last_price(tk, held)
-    valued = held.join(prices, ["cusip", "as_of_date"], "left")
+    day = utc_date(F.timestamp_millis("tick_time"))
+    prices = holdings.last_price_at(timed_ticks(spark, folder), day, "as_of_date",
+                                    holdings.leg_days(legs(spark, folder)))
+    valued = end_of_day_holdings(spark, folder).join(prices, ["cusip", "as_of_date"], "left")
     return valued.select("as_of_date", *windows.ACCOUNT, "quantity", "price",
                          market_value(F.col("price"), F.col("quantity")).alias("market_value"))
 
 
+def daily_profit_and_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """What each security, account and sub-account gained or lost per day, on holdings and on the
+    day's trades."""
+    trades = valuation.price_trades(legs(spark, folder), ticks(spark, folder))
+    return holdings.daily_profit(trades, timed_ticks(spark, folder), windows.ACCOUNT,
+                                 holdings.leg_days(legs(spark, folder)))
+
+
+def hourly_account_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Net and gross value of each account's portfolio at the end of every trading hour."""
+    return holdings.hourly_account_value(legs(spark, folder), timed_ticks(spark, folder))
+
+
+def intraday_exposure_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Where an account's running position in a security crosses the account's limit, per 3-minute
+    window. The legs with their limits are stored once, as the scan reads them twice."""
+    limits = feeds.read_table(spark, folder, "position_limits")
+    limited = stored(with_limit(legs(spark, folder), limits), "limited-legs")
+    return limit_crossings(limited, windows.THREE_MINUTES)
+
+
 def _holdings(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     return legs(spark, folder).groupBy(*keys).agg(F.sum("quantity").alias("quantity"))
 
@@ -278,6 +308,15 @@ def orders_to_valuations(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.value_windows(orders_to_positions(spark, folder), ticks(spark, folder))
 
 
+def stale_prices(spark: SparkSession, folder: str, max_age_ms: int = 900_000) -> DataFrame:
+    """Securities that :func:`orders_to_valuations` values at a price older than ``max_age_ms``."""
+    return valuation.stale_prices(orders_to_valuations(spark, folder), max_age_ms)
+
+
+def price_bars_1min(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.price_bars(timed_ticks(spark, folder), windows.ONE_MINUTE)
+
+
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.latest_prices(ticks(spark, folder))
 

@@ -1,5 +1,5 @@
 """Reference SQL for the batch jobs, in the DuckDB dialect, over views named after the landed
-tables (``order_feed``, ``price_feed``, ``position_feed``, ``bill_yields``).
+tables (``order_feed``, ``price_feed``, ``position_feed``, ``bill_yields``, ``position_limits``).
 
 These queries state each result a second, independent way: row by row with window functions
 where the Spark jobs use bucketed scans, partial aggregates and tagged unions. Tests run both
@@ -532,6 +532,80 @@ END_OF_DAY_VALUATION_SQL = _with(ORDERS_CTE, TICKS_CTE, _HOLDINGS_CTE) + """, pr
 SELECT as_of_date, cusip, account, sub_account, quantity, price,
   CAST(price * quantity AS DECIMAL(38,16)) AS market_value FROM priced"""
 
+STALE_PRICES_SQL = """SELECT DISTINCT cusip, window_end, price, price_time,
+  window_end - price_time AS age_ms
+FROM (""" + ORDERS_TO_VALUATIONS_SQL + """) WHERE window_end - price_time > 900000"""
+
+PRICE_BARS_1MIN_SQL = _with(TICKS_CTE) + f"""SELECT cusip,
+  {_window_end('tick_time', 60000)} AS window_end,
+  arg_min(price, (tick_time, bus_partition, bus_offset)) AS open, max(price) AS high,
+  min(price) AS low, arg_max(price, (tick_time, bus_partition, bus_offset)) AS close,
+  count(*) AS ticks
+FROM ticks GROUP BY ALL"""
+
+INTRADAY_EXPOSURE_LIMITS_SQL = _with(ORDERS_CTE) + f""", moved AS (
+  SELECT *, sum(quantity) OVER (PARTITION BY cusip, account ORDER BY event_time, bus_partition,
+      bus_offset, leg_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS position,
+    (SELECT arg_max({{'m': p.max_quantity}}, (p.set_at, p.limit_id)).m FROM position_limits p
+     WHERE p.account = legs.account AND epoch_us(p.set_at) <= legs.event_time * 1000)
+      AS max_quantity
+  FROM legs
+), judged AS (
+  SELECT *, coalesce(abs(position) > max_quantity, false) AS is_over FROM moved
+), crossed AS (
+  SELECT *, is_over AND NOT coalesce(lag(is_over) OVER (PARTITION BY cusip, account
+    ORDER BY event_time, bus_partition, bus_offset, leg_no), false) AS crossing FROM judged
+), ranked AS (
+  SELECT *, {_window_end('event_time', 180000)} AS window_end,
+    (event_time, bus_partition, bus_offset, leg_no) AS o
+  FROM crossed WHERE crossing
+)
+SELECT cusip, account, window_end, count(*) AS crossings, min(event_time) AS crossed_at,
+  CAST(arg_min(position, o) AS BIGINT) AS position, arg_min(max_quantity, o) AS max_quantity
+FROM ranked GROUP BY cusip, account, window_end"""
+
+HOURLY_ACCOUNT_VALUE_SQL = _with(ORDERS_CTE, TICKS_CTE) + f""", hours AS (
+  SELECT DISTINCT {_window_end('event_time', 3600000)} AS window_end FROM legs
+), held AS (
+  SELECT h.window_end, l.account, l.cusip, CAST(sum(l.quantity) AS BIGINT) AS quantity
+  FROM hours h JOIN legs l ON l.event_time < h.window_end GROUP BY ALL
+), prices AS (
+  SELECT h.window_end, k.cusip,
+         arg_max(k.price, (k.tick_time, k.bus_partition, k.bus_offset)) AS price
+  FROM hours h JOIN ticks k ON k.tick_time < h.window_end GROUP BY ALL
+), valued AS (
+  SELECT window_end, account, quantity, price,
+         coalesce(CAST(price * quantity AS DECIMAL(38,16)), 0) AS v
+  FROM held LEFT JOIN prices USING (window_end, cusip)
+)
+SELECT window_end, account, sum(v) AS net_value, sum(abs(v)) AS gross_value,
+  count(*) FILTER (price IS NULL AND quantity <> 0) AS unpriced
+FROM valued GROUP BY window_end, account"""
+
+DAILY_PROFIT_AND_LOSS_SQL = "WITH closing AS (" + END_OF_DAY_VALUATION_SQL + "), " + _with(
+    ORDERS_CTE, TICKS_CTE)[5:] + """, trades AS (
+  SELECT cusip, account, sub_account, quantity,
+    CAST(to_timestamp(event_time / 1000.0) AT TIME ZONE 'UTC' AS DATE) AS as_of_date,
+    (SELECT arg_max(k.price, (k.tick_time, k.bus_partition, k.bus_offset)) FROM ticks k
+     WHERE k.cusip = legs.cusip AND k.tick_time <= legs.event_time) AS price
+  FROM legs
+), traded AS (
+  SELECT cusip, account, sub_account, as_of_date, CASE WHEN count(price) = count(*)
+    THEN sum(CAST(price * quantity AS DECIMAL(38,16))) END AS v
+  FROM trades GROUP BY ALL
+), parts AS (
+  SELECT c.as_of_date, c.cusip, c.account, c.sub_account,
+    CASE WHEN b.as_of_date IS NULL THEN 0 ELSE b.market_value END AS opening_value,
+    CASE WHEN t.as_of_date IS NULL THEN 0 ELSE t.v END AS traded_value,
+    c.market_value AS closing_value
+  FROM closing c
+  LEFT JOIN closing b ON b.cusip = c.cusip AND b.account IS NOT DISTINCT FROM c.account
+    AND b.sub_account IS NOT DISTINCT FROM c.sub_account AND b.as_of_date = c.as_of_date - 1
+  LEFT JOIN traded t ON t.cusip = c.cusip AND t.account IS NOT DISTINCT FROM c.account
+    AND t.sub_account IS NOT DISTINCT FROM c.sub_account AND t.as_of_date = c.as_of_date
+)
+SELECT *, closing_value - opening_value - traded_value AS profit FROM parts"""
+
 RECONCILE_PUBLISHED_POSITIONS_SQL = _with(POSITIONS_CTE) + """, computed AS (
 """ + ORDERS_TO_POSITIONS_SQL + """
 ), published AS (
@@ -647,4 +721,9 @@ BY_RESULT = {
     "bill_price_stream": BILL_PRICE_STREAM_SQL,
     "bill_return_report": BILL_RETURN_REPORT_SQL,
     "monthly_return_stats_last20": MONTHLY_RETURN_STATS_LAST20_SQL,
+    "daily_profit_and_loss": DAILY_PROFIT_AND_LOSS_SQL,
+    "hourly_account_value": HOURLY_ACCOUNT_VALUE_SQL,
+    "intraday_exposure_limits": INTRADAY_EXPOSURE_LIMITS_SQL,
+    "price_bars_1min": PRICE_BARS_1MIN_SQL,
+    "stale_prices": STALE_PRICES_SQL,
 }

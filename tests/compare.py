@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import duckdb
 
-FEED_TABLES = ["order_feed", "price_feed", "position_feed", "bill_yields"]
+FEED_TABLES = ["order_feed", "price_feed", "position_feed", "bill_yields",
+               "position_limits"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

@@ -13,7 +13,7 @@ from ledgerline.plans import batch
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"]
 INPUTS = {"order_feed", "price_feed", "position_feed", "orders", "ticks",
-          "published_positions", "legs", "subaccount_key"}
+          "published_positions", "legs", "subaccount_key", "timed_ticks"}
 JOBS = sorted(name for name, f in inspect.getmembers(batch, inspect.isfunction)
               if f.__module__ == batch.__name__ and not name.startswith("_")
               and name not in INPUTS)
