@@ -705,6 +705,7 @@ BY_RESULT = {
     "rejected_record_counts": REJECTED_RECORD_COUNTS_SQL,
     "latest_prices": LATEST_PRICES_SQL,
     "latest_account_positions": LATEST_ACCOUNT_POSITIONS_SQL,
+    "orders_to_valuations": ORDERS_TO_VALUATIONS_SQL,
     "positions_to_market_values": POSITIONS_TO_MARKET_VALUES_SQL,
     "value_by_event_time": VALUE_BY_EVENT_TIME_SQL,
     "unvalued_positions": UNVALUED_POSITIONS_SQL,
