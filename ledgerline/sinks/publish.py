@@ -41,16 +41,21 @@ def position_messages(positions: DataFrame) -> DataFrame:
                             "window_end", value.alias("value"))
 
 
-def valuation_messages(valuations: DataFrame) -> DataFrame:
-    """Valued positions as ``cusip, account, subAccount, quantity, mktVal, orderId`` (always 0),
-    to mvBySymbol or mvByAct by level."""
+def with_valuation_message(valuations: DataFrame) -> DataFrame:
+    """Adds ``topic`` (mvBySymbol or mvByAct, by level) and the message ``value``: ``cusip,
+    account, subAccount, quantity, mktVal, orderId`` (always 0)."""
     topic = F.when(F.col("level") == F.lit("symbol"), F.lit(SYMBOL_VALUES_TOPIC)).otherwise(
         F.lit(ACCOUNT_VALUES_TOPIC))
     value = to_json(F.col("cusip"), F.col("account"), F.col("sub_account").alias("subAccount"),
                     F.col("quantity"), F.col("market_value").alias("mktVal"),
                     F.lit(0).alias("orderId"))
-    return valuations.select(topic.alias("topic"), "bus_partition", "bus_offset",
-                             value.alias("value"))
+    return valuations.withColumns({"topic": topic, "value": value})
+
+
+def valuation_messages(valuations: DataFrame) -> DataFrame:
+    """The messages of valued positions, named by the position record they value."""
+    return with_valuation_message(valuations).select(
+        "topic", "bus_partition", "bus_offset", "value")
 
 
 def order_messages(orders: DataFrame) -> DataFrame:

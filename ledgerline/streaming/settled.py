@@ -113,6 +113,7 @@ def settled_stream(orders: DataFrame, key_cols: list[str], gap_ms: int) -> DataF
 
 def start_settled(spark: SparkSession, order_feed_path: str, out_path: str, checkpoint: str,
                   key_cols: list[str] | None = None, gap_ms: int = 5_000,
+                  delay: str = jobs.DEFAULT_DELAY,
                   max_files_per_trigger: int | None = None,
                   available_now: bool = True) -> StreamingQuery:
     """Starts the settled-position job, writing rows to a parquet folder. The state store is
@@ -120,7 +121,7 @@ def start_settled(spark: SparkSession, order_feed_path: str, out_path: str, chec
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     orders = feeds.order_records(jobs.read_feed(
-        spark, order_feed_path, max_files_per_trigger=max_files_per_trigger)).where("accepted")
+        spark, order_feed_path, delay=delay, max_files_per_trigger=max_files_per_trigger)).where("accepted")
     rows = settled_stream(orders, key_cols or ["cusip"], gap_ms)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("path", out_path).option("checkpointLocation", checkpoint)

@@ -11,6 +11,7 @@ not depend on how records fall into micro-batches and equals the batch job.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from ledgerline.functions.columns import ARRIVAL_OFFSET_MS, market_value
+from ledgerline.sinks import publish
 from ledgerline.sources import feeds
 from ledgerline.streaming import jobs
 from ledgerline.streaming.settled import ROCKSDB
@@ -129,24 +131,84 @@ def valuation_stream(positions: DataFrame, ticks: DataFrame) -> DataFrame:
         "position_time", "price_time")
 
 
+def _write_values(valued: DataFrame, out_path: str, checkpoint: str, name: str,
+                  available_now: bool) -> StreamingQuery:
+    """Writes valued positions with their JSON messages, one folder per topic."""
+    writer = (publish.with_valuation_message(valued).writeStream.format("parquet")
+              .outputMode("append").partitionBy("topic").option("path", out_path)
+              .option("checkpointLocation", checkpoint).queryName(name))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="10 seconds")
+    return writer.start()
+
+
 def start_valuations(spark: SparkSession, position_feed_path: str, price_feed_path: str,
-                     out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                     out_path: str, checkpoint: str, delay: str = jobs.DEFAULT_DELAY,
+                     max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Starts the valuation job over landed position and price folders, writing valued
-    positions (both levels) to a parquet folder."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    """Starts the valuation job over landed position and price folders, writing the feeds
+    mvBySymbol and mvByAct under ``out_path``."""
+    _use_rocksdb(spark)
     positions = feeds.position_records(jobs.read_feed(
-        spark, position_feed_path, schema=feeds.POSITION_FEED_SCHEMA,
+        spark, position_feed_path, schema=feeds.POSITION_FEED_SCHEMA, delay=delay,
         max_files_per_trigger=max_files_per_trigger)).where("accepted")
     ticks = feeds.price_records(jobs.read_feed(
-        spark, price_feed_path, max_files_per_trigger=max_files_per_trigger)).where("accepted")
-    writer = (valuation_stream(positions, ticks).writeStream.format("parquet")
-              .outputMode("append").option("path", out_path)
-              .option("checkpointLocation", checkpoint).queryName("valuations"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="10 seconds")
-    return writer.start()
+        spark, price_feed_path, delay=delay,
+        max_files_per_trigger=max_files_per_trigger)).where("accepted")
+    return _write_values(valuation_stream(positions, ticks), out_path, checkpoint, "valuations",
+                         available_now)
+
+
+def _published(spark: SparkSession, feeds_dir: str, topic: str, level: str) -> DataFrame:
+    """A feed of window positions as a stream for :func:`valuation_stream`.
+
+    A position stands just before the arrival of the first tick that is too late for its window.
+    The netting job publishes windows in order of their ends, so the feed needs no delay. It is
+    read without a limit on files, as the files of one batch are in no order.
+    """
+    messages = (spark.readStream.schema(jobs.POSITION_MESSAGE_SCHEMA)
+                .parquet(os.path.join(feeds_dir, topic)))
+    arrival_us = (F.col("window_end") + F.lit(ARRIVAL_OFFSET_MS)) * F.lit(1000) - F.lit(1)
+    return (jobs.typed_positions(messages, level)
+            .withColumns({"bus_time": F.timestamp_micros(arrival_us),
+                          "bus_partition": F.lit(0), "bus_offset": F.lit(0).cast("bigint")})
+            .withColumnRenamed("window_end", "event_time")
+            .withWatermark("bus_time", "0 seconds"))
+
+
+def start_order_valuations(spark: SparkSession, feeds_dir: str, price_feed_path: str,
+                           checkpoint_dir: str, delay: str = jobs.DEFAULT_DELAY,
+                           max_files_per_trigger: int | None = None,
+                           available_now: bool = True) -> list[StreamingQuery]:
+    """Values the positions that :func:`jobs.start_orders_to_positions` publishes to
+    ``feeds_dir``, each at the last tick before its window's end.
+
+    Writes the feeds mvBySymbol and mvByAct under ``feeds_dir/values`` and rejected price records
+    to ``feeds_dir/price_quarantine``. A position is valued once later positions of both feeds
+    and later price records have arrived.
+    """
+    _use_rocksdb(spark)
+
+    def prices() -> DataFrame:
+        return feeds.price_records(jobs.read_feed(
+            spark, price_feed_path, delay=delay, max_files_per_trigger=max_files_per_trigger))
+
+    positions = _published(spark, feeds_dir, publish.SYMBOL_POSITIONS_TOPIC, "symbol").union(
+        _published(spark, feeds_dir, publish.ACCOUNT_POSITIONS_TOPIC, "account"))
+    valued = (valuation_stream(positions, prices().where("accepted"))
+              .drop("bus_partition", "bus_offset").withColumnRenamed("position_time", "window_end"))
+    return [
+        _write_values(valued, os.path.join(feeds_dir, "values"),
+                      os.path.join(checkpoint_dir, "values"), "order_valuations", available_now),
+        jobs.write_files(feeds.rejected(prices()), os.path.join(feeds_dir, "price_quarantine"),
+                         os.path.join(checkpoint_dir, "price_quarantine"), "price_quarantine",
+                         available_now)]
+
+
+def _use_rocksdb(spark: SparkSession) -> None:
+    """Select the state store that the stateful processors require."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
 FIRST_ARRIVAL_SCHEMA = ("trigger string, bus_partition int, bus_offset long, cusip string, "
@@ -234,17 +296,18 @@ def first_arrival_stream(positions: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def start_first_arrival(spark: SparkSession, position_feed_path: str, price_feed_path: str,
                         out_path: str, checkpoint: str, level: str = "symbol",
+                        delay: str = jobs.DEFAULT_DELAY,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Starts the two-slot valuation for one position level, writing to a parquet folder."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    _use_rocksdb(spark)
     positions = feeds.position_records(jobs.read_feed(
-        spark, position_feed_path, schema=feeds.POSITION_FEED_SCHEMA,
+        spark, position_feed_path, schema=feeds.POSITION_FEED_SCHEMA, delay=delay,
         max_files_per_trigger=max_files_per_trigger)).where(
         F.col("accepted") & (F.col("level") == F.lit(level)))
     ticks = feeds.price_records(jobs.read_feed(
-        spark, price_feed_path, max_files_per_trigger=max_files_per_trigger)).where("accepted")
+        spark, price_feed_path, delay=delay,
+        max_files_per_trigger=max_files_per_trigger)).where("accepted")
     writer = (first_arrival_stream(positions, ticks).writeStream.format("parquet")
               .outputMode("append").option("path", out_path)
               .option("checkpointLocation", checkpoint).queryName(f"first_arrival_{level}"))

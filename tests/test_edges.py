@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import market_value, utc_date, utc_hour
 from ledgerline.operators.legs import signed_legs
 from ledgerline.sources import feeds
+from ledgerline.streaming.jobs import late_corrections_stream, with_event_time
 
 MESSAGES = {
     feeds.order_records: '{"timestamp": 1, "cusip": "A", "buySell": "BUY", "quantity": 1, "allocations": []}',
@@ -55,3 +56,20 @@ def test_payload_time_out_of_range_leaves_other_orders(spark):
     order = "bus_partition int, bus_offset long, bus_time timestamp, order_id string, cusip string, buy_sell string, event_time long, allocations array<struct<account:string,sub_account:string,quantity:int>>"
     rows = [(0, i, dt.datetime(2026, 3, 2), "o", "A", "BUY", t, [("ACC1", "S1", 5)]) for i, t in enumerate([2**63 - 1, 1_772_494_200_000])]
     assert [r.bus_offset for r in signed_legs(spark.createDataFrame(rows, order), time="payload").collect()] == [1]
+
+
+def test_late_corrections_keep_legs_of_open_windows(spark):
+    order = "bus_partition int, bus_offset long, bus_time timestamp, order_id string, cusip string, buy_sell string, event_time long, allocations array<struct<account:string,sub_account:string,quantity:int>>"
+    start = 1_772_494_200_000  # a window of three minutes begins here
+    # Made-up orders: on time, 90 s late in an open window, far too late, and stamped in nanoseconds.
+    times = [(start + 1_000, 0), (start + 1_000, 90), (start + 1_000, 600), (start * 1_000_000, 0)]
+    rows = [(0, i, dt.datetime.fromtimestamp(start / 1000 + 1 + late), "o", "A", "BUY", t, [("ACC1", "S1", 5)])
+            for i, (t, late) in enumerate(times)]
+    legs = late_corrections_stream(spark.createDataFrame(rows, order))
+    assert [(r.window_end, r.quantity) for r in legs.collect()] == [(start + 180_000, 5)] * 2
+
+
+@pytest.mark.parametrize("unit, time", [("ms", 1_772_494_200_000), ("s", 1_772_494_200)])
+def test_event_time_from_payload(spark, unit, time):
+    timed = with_event_time(spark.createDataFrame([(time,)], "event_time long"), unit=unit)
+    assert timed.select(F.unix_seconds("ts")).first()[0] == 1_772_494_200

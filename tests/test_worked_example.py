@@ -9,7 +9,7 @@ import json
 
 import pytest
 
-from ledgerline.operators import holdings, legs as leg_ops, windows
+from ledgerline.operators import holdings, legs as leg_ops, valuation, windows
 from ledgerline.sources import feeds
 
 BASE_MS = 1_704_067_200_000
@@ -87,3 +87,20 @@ def test_hourly_largest_position(legs):
     got = [tuple(r) for r in windows.largest_per_window(totals, windows.ACCOUNT,
                                                         windows.ONE_HOUR).collect()]
     assert got == [(BASE_MS + 3_600_000, "C1", "ACC1", "S1", ms(300), 70)]
+
+
+def test_windows_are_valued_at_the_last_tick_before_their_end(spark):
+    positions = [("symbol", "C1", None, None, ms(60), 10), ("account", "C1", "ACC1", "S1", ms(180), -4),
+                 ("symbol", "C2", None, None, ms(60), 7), ("symbol", "C3", None, None, ms(60), 7)]
+    # Made-up ticks: C1 ticks in the last millisecond of its minute and again at its end; C2 only
+    # at the end of its minute; C3 never.
+    ticks = [("C1", 59.0, "98"), ("C1", 59.999, "99.5"), ("C1", 60.0, "100.25"), ("C2", 60.0, "90")]
+    feed = spark.createDataFrame(
+        [("price", 0, i, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=t + 5), None,
+          json.dumps({"timestamp": 0, "id": f"t{i}", "cusip": c, "price": p}))
+         for i, (c, t, p) in enumerate(ticks)], feeds.FEED_SCHEMA)
+    windows_ = spark.createDataFrame(
+        positions, "level string, cusip string, account string, sub_account string, window_end long, quantity long")
+    valued = valuation.value_windows(windows_, feeds.price_records(feed).where("accepted"))
+    got = {(r.level, r.cusip, r.window_end, str(r.market_value.normalize()), r.price_time) for r in valued.collect()}
+    assert got == {("symbol", "C1", ms(60), "995", ms(59.999)), ("account", "C1", ms(180), "-401", ms(60))}
