@@ -1,12 +1,15 @@
-"""Interleaving sources at target weights, by Pfair scheduling.
-
-A source's documents are cut into blocks of about equal size. In a schedule of one block a slot, a
-source with weight w has its k-th block released at slot floor((k-1)/w) and due by ceil(k/w), and
-each slot goes to the released block that is due first. At every point of the resulting order,
-each source that still has documents is less than one block away from its share.
-
-The schedule repeats after a fixed number of slots, so that one such round, a small table, places
-any number of blocks. All work is DataFrame expressions.
+"""Interleaving sources at target weights, by Pfair scheduling in levels.
+
+A source's documents are cut into turns of about equal size, and a slot holds one turn. With two
+sources, Pfair scheduling gives the one with share w its k-th turn at the slot where w times the
+slots so far passes k - 1/2, and the other one the slots between. Any number of sources is halved
+by weight, again and again, until each stands alone; a source's turn becomes a turn of its half,
+and so on up to a slot of the whole. As halves are about even, what each level adds to a source's
+distance from its target shrinks quickly. A turn is half a block, so that at every point of the
+order each source that still has documents is less than one block away from its share.
+
+A slot follows from the turn's number and the source's halves alone, for any number of sources and
+turns. All work is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,91 +17,86 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import before_totals, let, saved
+from ledgerline.llm.common import before_totals, saved
 
-#: Slots of a round, about; weights are rounded to this part.
-SLOTS = 500
 #: Characters in a block.
 BLOCK_CHARS = 100_000
-#: Sources with a share of their own; the smallest beyond it take turns as one.
-SOURCES = 200
+#: Bits of a source's place among all weights, of the largest weight, and of a half's share.
+PLACE_BITS, WEIGHT_BITS, SHARE_BITS = 52, 40, 40
 
 
-def tempered_shares(docs: DataFrame, power: float = 0.5, sources: int = SOURCES) -> DataFrame:
+def tempered_shares(docs: DataFrame, power: float = 0.5) -> DataFrame:
     """Target weights (source, weight): each source's size to ``power``, so that small sources get
-    more than their share of characters. Sources beyond the ``sources`` largest aren't listed."""
+    more than their share of characters. Documents with a null source are one source."""
     sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("n"))
-    return (sizes.where("source is not null").orderBy(F.desc("n"), "source").limit(sources)
-            .select("source", F.pow("n", F.lit(power)).alias("weight")))
+    return sizes.select("source", F.pow("n", F.lit(power)).alias("weight"))
 
 
-def schedule(weights: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """One round of the schedule: (source, turn, slot, turns, round_slots), from 0.
+def schedule(weights: DataFrame) -> DataFrame:
+    """The halves that each source is in: (source, halves), the smallest first.
 
-    ``weights`` has source and a positive weight. A source gets its weight's part of ``slots``,
-    rounded, at least one.
+    ``weights`` has source and a positive weight. Each element tells whether the source is in the
+    second half, and the first half's share of both. ``slot_of`` finds slots from them.
     """
-    quotas = weights.select("source", F.greatest(F.lit(1), F.round(slots * F.col("weight") / F.sum("weight").over(_all()))).cast("int").alias("q"))
-    listed = quotas.agg(F.array_sort(F.collect_list(F.struct("source", "q"))).alias("e"), F.sum("q").cast("int").alias("t")).where("t > 0")
-
-    def pick(done: Column, slot: Column) -> Column:
-        """Index of the source whose next block is released by ``slot`` and due first."""
-        def due(e: Column, i: Column) -> Column:
-            k, q = F.get(done, i), e["q"]
-            return F.when((k < q) & (F.floor(k * F.col("t") / q) <= slot),
-                          F.struct(F.ceil((k + 1) * F.col("t") / q).alias("due"), i.alias("i")))
-        return F.array_min(F.transform("e", due))["i"]
-
-    def step(state: Column, slot: Column) -> Column:
-        return let(pick(state["done"], slot), lambda best: F.struct(
-            F.transform(state["done"], lambda k, i: F.when(i == best, k + 1).otherwise(k)).alias("done"),
-            F.concat(state["order"], F.array(best)).alias("order")))
-
-    start = F.struct(F.transform("e", lambda _: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order"))
-    order = listed.select("e", "t", F.aggregate(F.sequence(F.lit(0), F.col("t") - 1), start, step, lambda s: s["order"]).alias("order"))
-    slotted = order.select("e", "t", F.posexplode("order").alias("slot", "i")).select(
-        F.get("e", F.col("i"))["source"].alias("source"), F.get("e", F.col("i"))["q"].alias("turns"), "slot", F.col("t").alias("round_slots"))
-    return slotted.withColumn("turn", F.row_number().over(_all("source").orderBy("slot")) - 1)
-
-
-def _all(*keys: str):
-    from pyspark.sql import Window
-    return Window.partitionBy(*keys)
-
-
-def _row_key() -> Column:
+    largest = weights.agg(F.max("weight")).first()[0]
+    whole = weights.select("source", F.ceil(F.col("weight") / F.lit(largest) * (1 << WEIGHT_BITS)).cast("long").alias("w"))
+    placed = saved(before_totals(whole.withColumn("_falling", -F.col("w")), [], ["_falling", "source"], "w", "_before"), "weights")
+    total = F.lit(placed.agg(F.sum("w")).first()[0]).cast("double")
+    place = F.floor((F.col("_before") + F.col("w") / 2) / total * (1 << PLACE_BITS)).cast("long")
+    alone = F.least(F.lit(PLACE_BITS - 1), F.ceil(F.log2(total / F.col("w"))) + 1).cast("int")
+    levels = placed.select("source", "w", place.alias("place"), F.explode(F.sequence(F.lit(0), alone)).alias("level")).select(
+        "source", "w", "level", F.expr(f"shiftright(place, {PLACE_BITS} - level)").alias("node"),
+        F.expr(f"shiftright(place, {PLACE_BITS - 1} - level) % 2 = 1").alias("second"))
+    share = F.round(F.col("one") / (F.col("one") + F.col("two")) * (1 << SHARE_BITS))
+    nodes = (levels.groupBy("level", "node").agg(F.sum(F.when(~F.col("second"), F.col("w"))).alias("one"), F.sum(F.when(F.col("second"), F.col("w"))).alias("two"))
+             .where("one is not null and two is not null")
+             .select("level", "node", (F.greatest(F.lit(1), F.least(F.lit((1 << SHARE_BITS) - 1), share)) / (1 << SHARE_BITS)).alias("share")))
+    half = F.when(F.col("share").isNotNull(), F.struct((-F.col("level")).alias("order"), "second", "share"))
+    return levels.join(nodes, ["level", "node"], "left").groupBy("source").agg(F.array_sort(F.collect_list(half)).alias("halves"))
+
+
+def slot_of(turn: Column, halves: Column) -> Column:
+    """The slot, from 0, of a source's turn, from 0."""
+    def above(k: Column, half: Column) -> Column:
+        first, second = F.ceil((k + 0.5) / half["share"]) - 1, F.floor((k + 0.5) / (1 - half["share"]))
+        return F.when(half["second"], second).otherwise(first).cast("long")
+
+    return F.aggregate(halves, turn.cast("long"), above)
+
+
+def row_key() -> Column:
     """A hash that tells rows apart by source, id and text; repeated rows share it."""
     return F.xxhash64(F.struct("source", "doc_id", "text"), F.col("source").isNull(), F.col("doc_id").isNull())
 
 
-def mixed_order(docs: DataFrame, weights: DataFrame | None = None, slots: int = SLOTS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def mixed_order(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Return for each distinct row of ``docs`` its row_key, doc_id, source, chars and slot.
 
     Documents in order of slot, then row_key, are the mix: within a source they come in random
-    order, and blocks of about ``block_chars`` characters take turns by the target weights
-    (columns source, weight; by default ``tempered_shares``). Nothing is left out or repeated:
-    once a source has run out, the others go on at their weights' proportions. Sources without a
-    weight, and a null source, are mixed as one source with the smallest weight.
+    order, and turns of half of ``block_chars`` characters follow the target weights (columns
+    source, weight; by default ``tempered_shares``). Nothing is left out or repeated: once a
+    source has run out, the others go on at their weights' proportions. Each source that
+    ``weights`` doesn't list, null included, gets the smallest weight there.
     """
-    weights = saved(weights if weights is not None else tempered_shares(docs), "weights")
-    rest = weights.agg(F.coalesce(F.min("weight"), F.lit(1.0)).alias("weight")).select(F.lit("").alias("source"), "weight")
-    named = weights.select(F.concat(F.lit("="), "source").alias("source"), "weight")
-    round_ = saved(schedule(named.union(rest), slots), "round")
-    rows = (docs.select(_row_key().alias("row_key"), "doc_id", "source", (F.coalesce(F.length("text"), F.lit(0)) + 1).alias("chars"))
+    if weights is None:
+        weights = tempered_shares(docs)
+    else:
+        least = weights.agg(F.min("weight")).first()[0] or 1.0
+        given = weights.select(F.col("source").alias("_named"), "weight")
+        sources = docs.select("source").distinct()
+        weights = sources.join(given, F.col("source").eqNullSafe(F.col("_named")), "left").select("source", F.coalesce("weight", F.lit(least)).alias("weight"))
+    halves = saved(schedule(saved(weights, "weights")), "schedule").select(F.col("source").alias("_named"), "halves")
+    rows = (docs.select(row_key().alias("row_key"), "doc_id", "source", (F.coalesce(F.length("text"), F.lit(0)) + 1).alias("chars"))
             .groupBy("row_key").agg(F.first("doc_id").alias("doc_id"), F.first("source").alias("source"), F.sum("chars").alias("chars")))
-    known = weights.select("source", F.concat(F.lit("="), "source").alias("_as"))
-    mixed = rows.join(known, "source", "left").withColumn("_as", F.coalesce("_as", F.lit("")))
-    blocks = before_totals(mixed, ["_as"], ["row_key"], "chars", "_before").withColumn("_block", F.floor(F.col("_before") / block_chars))
-    quota = round_.select(F.col("source").alias("_as"), "turns", "round_slots").distinct()
-    turns = round_.select(F.col("source").alias("_as"), F.col("turn").cast("long").alias("_turn"), "slot")
-    return (blocks.join(quota, "_as").withColumn("_turn", F.col("_block") % F.col("turns")).join(turns, ["_as", "_turn"])
-            .select("row_key", "doc_id", "source", "chars",
-                    (F.floor(F.col("_block") / F.col("turns")) * F.col("round_slots") + F.col("slot")).cast("long").alias("slot")))
+    placed = before_totals(rows, ["source"], ["row_key"], "chars", "_before")
+    turn = F.floor(2 * F.col("_before") / block_chars)
+    return (placed.join(halves, F.col("source").eqNullSafe(F.col("_named")))
+            .select("row_key", "doc_id", "source", "chars", slot_of(turn, F.col("halves")).alias("slot")))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, slots: int = SLOTS, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """All rows of ``docs``, sorted into the order of ``mixed_order``, with the same columns."""
-    order = mixed_order(docs, weights, slots, block_chars).select(F.col("row_key").alias("_row"), F.col("slot").alias("_slot"))
+    order = mixed_order(docs, weights, block_chars).select(F.col("row_key").alias("_row"), F.col("slot").alias("_slot"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = docs.withColumn("_key", _row_key()).join(order, F.col("_key") == F.col("_row"))
+    placed = docs.withColumn("_key", row_key()).join(order, F.col("_key") == F.col("_row"))
     return placed.repartitionByRange(tasks, "_slot", "_key").sortWithinPartitions("_slot", "_key").select(*[docs[c] for c in docs.columns])

@@ -39,14 +39,33 @@ def test_votes_weigh_up(spark):
     assert all(row.kept == bool(row.doc_id % 5) for row in quality.judge_quality(docs).collect())
 
 
-def test_mix_stays_within_a_block_of_the_targets(spark):
-    weights = {"a": 5.0, "b": 3.0, "c": 1.0, "d": 1.0, "e": 0.7}
-    slots = mixing.schedule(spark.createDataFrame(list(weights.items()), "source string, weight double"), 100).orderBy("slot").collect()
-    quota, done = {s.source: s.turns for s in slots}, Counter()
-    assert [s.slot for s in slots] == list(range(slots[0].round_slots))
-    for t, s in enumerate(slots, 1):
-        done[s.source] += 1
-        assert all(abs(done[k] - t * q / len(slots)) < 1 for k, q in quota.items())
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 3.0, "c": 1.0, "d": 1.0, "e": 0.7},
+    {"big": 1000.0, "half": 500.0} | {f"s{i:04}": 1 + i % 7 / 10 for i in range(1500)},
+])
+def test_mix_stays_within_a_block_of_the_targets(spark, weights):
+    """Each source has as many turns as its exact weight asks for, up to two: a turn is half a block."""
+    total, slots = sum(weights.values()), 20_000
+    table = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    enough = F.ceil(F.col("weight") * slots / total).cast("int") + 5
+    turns = mixing.schedule(table).join(table, "source").withColumn("turn", F.explode(F.sequence(F.lit(0), enough))).select("source", mixing.slot_of(F.col("turn"), F.col("halves")).alias("slot"))
+    found = turns.where(F.col("slot") < slots).toPandas()
+    assert sorted(found["slot"]) == list(range(slots))
+    for source, own in found.groupby("source")["slot"]:
+        at = np.sort(own.to_numpy())
+        share = weights[source] / total
+        before, after = np.arange(len(at)) - share * at, np.arange(1, len(at) + 1) - share * (at + 1)
+        assert max(np.abs(before).max(), np.abs(after).max(), abs(len(at) - share * slots)) < 2
+    assert set(found["source"]) == set(weights)
+
+
+def test_every_source_has_its_own_weight(spark):
+    """A thousand small sources together get their weights' part of the beginning."""
+    rows = [(i, "x" * 99, "hot") for i in range(1000)] + [(1000 + i, "x" * 99, f"s{i % 1000}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    first = mixing.mixed_order(docs, block_chars=200).orderBy("slot", "row_key").limit(1000).collect()
+    hot = 1000 * 1000 ** 0.5 / (1000 ** 0.5 + 1000 * 4 ** 0.5)
+    assert abs(sum(r.source == "hot" for r in first) - hot) < 3
 
 
 def test_mix_keeps_all_rows(spark):
