@@ -40,8 +40,10 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 1024. The vocabulary is in TOKENIZER_DIR."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE), length=1024)
+    """Pack the documents' tokens into sequences of 1024, in which sources stay mixed at their
+    target weights. The vocabulary is in TOKENIZER_DIR."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE)
+    return packing.pack(docs, ranks, length=1024, mix=mixing.mixed_order(docs))
 
 
 STAGES = [

@@ -4,6 +4,9 @@ Each document's tokens are hashed to a vector, which is projected to a few dimen
 a Hilbert curve through those dimensions orders the documents, so that similar ones stand near
 each other. Sequences are cut from the documents in that order, one after the other: a sequence
 holds neighbours, only the last one needs padding, and no document is dealt with as a whole.
+
+Documents that come in a mix of sources are packed stretch by stretch: the curve orders those of
+one stretch of the mix only, so that every stretch of sequences has the sources at their weights.
 """
 
 from __future__ import annotations
@@ -18,10 +21,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import before_totals, saved
+from ledgerline.llm.mixing import row_key
 
 #: How the byte-level vocabulary splits text before merging, and its file of ranks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +33,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 END = 0
 DIMENSIONS, CURVE_BITS, HASHES = 4, 8, 1024
 CHUNK_TEXTS = 128
+#: Slots of a mix that are packed along one run of the curve.
+STRETCH = 50
 
 
 class Tokenizer:
@@ -83,9 +89,9 @@ def hilbert_keys(places: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
     return key
 
 
-def tokenize(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """(row, doc_id, n, ids, place) per row: a random number for the row, its count of tokens with
-    the end, the ids as ``stored``, and its projected vector."""
+def tokenize(docs: DataFrame, ranks_path: str, key: Column) -> DataFrame:
+    """(row, doc_id, key, n, ids, place) per row: a random number for the row, its count of tokens
+    with the end, the ids as ``stored``, and its projected vector."""
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -104,21 +110,22 @@ def tokenize(docs: DataFrame, ranks_path: str) -> DataFrame:
                     data.append(stored(np.append(ids, np.uint32(END)).astype("<u4")))
                 rows = np.frombuffer(os.urandom(8 * len(n)), dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows), part.column(0), pa.array(n, pa.int64()), pa.array(data, pa.binary()), pa.array(places, pa.list_(pa.float64()))],
-                    ["row", "doc_id", "n", "ids", "place"])
+                    [pa.array(rows), part.column(0), part.column(2), pa.array(n, pa.int64()), pa.array(data, pa.binary()), pa.array(places, pa.list_(pa.float64()))],
+                    ["row", "doc_id", "key", "n", "ids", "place"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "row long, doc_id long, n long, ids binary, place array<double>")
+    return docs.select(F.col("doc_id").cast("long"), "text", key.cast("long").alias("key")).mapInArrow(run, "row long, doc_id long, key long, n long, ids binary, place array<double>")
 
 
-def pack(docs: DataFrame, ranks_path: str, length: int = 1024) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, length: int = 1024, mix: DataFrame | None = None) -> DataFrame:
     """Pack the texts of all rows into sequences of at most ``length`` tokens.
 
     Returns one row per piece of a document: doc_id, start (the document's tokens before it),
     length, ids (32-bit little-endian), doc_tokens, sequence_id and offset (its place there). Each
     text ends with one token 0; a null text is just that. Repeated rows and null ids are packed
-    like others. ``ranks_path`` is the vocabulary's file of ranks.
+    like others. ``ranks_path`` is the vocabulary's file of ranks. ``mix`` is the documents' order
+    by ``mixing.mixed_order``, which the sequences then follow from stretch to stretch.
     """
-    tokens = saved(tokenize(docs, ranks_path), "tokens")
+    tokens = saved(tokenize(docs, ranks_path, F.lit(None) if mix is None else row_key()), "tokens")
     sizes = tokens.agg(*[f(F.col("place")[d]).alias(f"{name}{d}") for d in range(DIMENSIONS) for name, f in (("mean", F.mean), ("spread", F.stddev_pop))]).first()
     mean = np.array([sizes[f"mean{d}"] or 0.0 for d in range(DIMENSIONS)])
     spread = np.array([sizes[f"spread{d}"] or 1.0 for d in range(DIMENSIONS)])
@@ -129,7 +136,12 @@ def pack(docs: DataFrame, ranks_path: str, length: int = 1024) -> DataFrame:
         cells = np.floor((np.arctan(standard) / np.pi + 0.5) * (1 << CURVE_BITS)).clip(0, (1 << CURVE_BITS) - 1)
         return pd.Series(hilbert_keys(cells))
 
-    ordered = before_totals(tokens.select("row", "n", curve("place").alias("curve")), [], ["curve", "row"], "n", "position")
+    placed = tokens.select("row", "key", "n", curve("place").alias("curve"))
+    if mix is None:
+        placed = placed.withColumn("stretch", F.lit(0))
+    else:
+        placed = placed.join(mix.select(F.col("row_key").alias("key"), F.floor(F.col("slot") / STRETCH).alias("stretch")), "key", "left")
+    ordered = before_totals(placed.drop("key"), [], ["stretch", "curve", "row"], "n", "position")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]

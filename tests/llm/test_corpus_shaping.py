@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import chat_format, html_text, mixing, nearest, packing, quality
 
 
@@ -117,6 +118,15 @@ def test_packed_pieces_give_back_each_text(spark, vocabulary):
     assert packing.pack(docs.limit(0), os.path.join(vocabulary, packing.RANKS_FILE)).count() == 0
 
 
+def test_sequences_keep_the_mix_of_sources(spark, vocabulary):
+    """Two sources with words of their own, which the curve alone would keep apart."""
+    rows = [(i, ("river stone " if i % 5 else "seven eight ") * 2100, "hot" if i % 5 else "rare") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = corpus_pipeline.packed(spark, docs, "").where("start = 0").orderBy("sequence_id", "offset").select("doc_id").collect()
+    assert len(pieces) == 300
+    assert abs(sum(p.doc_id % 5 == 0 for p in pieces[:100]) - 100 / 3) < 5
+
+
 def test_nearest_neighbours(spark):
     r = np.random.default_rng(1)
     vectors = r.normal(size=(1500, 8)) + 3 * r.integers(0, 3, size=(1500, 1))
