@@ -70,6 +70,9 @@ def test_toxicity_on_held_out_texts(spark):
     scored = toxicity.toxicity_scores(docs.where("doc_id >= 200").drop("toxic", "lang"), model).collect()
     right = sum((s.toxicity >= toxicity.THRESHOLD) == (s.doc_id % 3 == 0) for s in scored)
     assert right >= 0.9 * len(scored)
+    copies = docs.where("doc_id < 200").withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("doc_id") % 10 < 5, 60).otherwise(1))))
+    same = toxicity.train_classifier(copies, sample=140)
+    assert (same.embedding == model.embedding).all() and same.thresholds == model.thresholds
     odd = spark.createDataFrame([(1, None), (1, ""), (2, "!")], "doc_id long, text string")
     assert all(0 <= s.toxicity < toxicity.THRESHOLD for s in toxicity.toxicity_scores(odd, model).collect())
     untrained = toxicity.train_classifier(docs.limit(0))
