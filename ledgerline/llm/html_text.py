@@ -4,7 +4,8 @@ Tags (told apart by their place in the page) and text blocks that occur equally
 of a host share an occurrence vector and form an equivalence class. A class with tags that covers
 most of the host's pages is part of the template the pages were filled into, and so are the texts
 in it. What remains are the template's slots; those in menus, adverts, comments and the like are
-told by the template's tags around them, the others hold the article.
+told by the template's tags around them, the others hold the article. A fixed text or a link that
+stands in one section with an article's own text belongs to the article.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that a new one of the same kind ends.
 ENDED_BY_NEXT = set("p li dt dd tr td th option".split())
+#: Elements that are parts of the section they stand in.
+PARTS = INLINE | set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption pre blockquote figure figcaption".split())
 #: Elements, roles, and words in classes and ids, of what surrounds an article.
 AROUND = set("nav header footer aside form menu button dialog head".split())
 ROLES = set("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
@@ -55,6 +58,7 @@ class Element(NamedTuple):
     path: str
     in_article: bool
     around: bool
+    section: int
 
 
 class Block(NamedTuple):
@@ -68,8 +72,8 @@ class Block(NamedTuple):
         return zlib.crc32(data) << 31 | zlib.adler32(data) & 0x7FFFFFFF
 
 
-def opened(tag: str, attributes: str, parent: Element) -> Element:
-    """The element that a start tag opens."""
+def opened(tag: str, attributes: str, parent: Element, number: int) -> Element:
+    """The element that a start tag opens, the page's ``number``-th."""
     found = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "").lower() for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
     marks = sorted(set(re.split(r"[^a-z]+", f"{found.get('class', '')} {found.get('id', '')}")) - {""})
     role = found.get("role", "")
@@ -79,12 +83,12 @@ def opened(tag: str, attributes: str, parent: Element) -> Element:
               or tag != "body" and not (article and not parent.in_article) and MARKS.intersection(marks))
     if inside and around and (tag == "header" or MARKS.intersection(marks) == {"header"}) and role not in ROLES:
         around = False  # an article's own heading
-    return Element(tag, f"{parent.path}/{tag}{''.join('.' + m for m in marks)}", inside, parent.around or bool(around))
+    return Element(tag, f"{parent.path}/{tag}{''.join('.' + m for m in marks)}", inside, parent.around or bool(around), parent.section if tag in PARTS else number)
 
 
 def parse(page: str | None) -> tuple[list[Element], list[Block]]:
     """All elements of a page, and its text blocks in order. Unclosed and stray tags are accepted."""
-    stack, elements, blocks, text, links = [Element("", "", False, False)], [], [], [], []
+    stack, elements, blocks, text, links = [Element("", "", False, False, 0)], [], [], [], []
 
     def close_block() -> None:
         joined = " ".join("".join(text).split())
@@ -118,7 +122,7 @@ def parse(page: str | None) -> tuple[list[Element], list[Block]]:
                             break
                         if stack[i].tag not in INLINE:
                             break
-                stack.append(opened(tag, m["attributes"], stack[-1]))
+                stack.append(opened(tag, m["attributes"], stack[-1], len(elements) + 1))
                 elements.append(stack[-1])
     close_block()
     return elements, blocks
@@ -127,24 +131,28 @@ def parse(page: str | None) -> tuple[list[Element], list[Block]]:
 def main_text(page: str | None, template: set[int]) -> str:
     """The article's blocks, each on a line. ``template`` has the keys of the host's fixed texts.
 
-    Where a page has an article or main element, only its content counts. Fixed texts within it
-    are left out only if they are the smaller part, as copies of one article are no template.
+    Where a page has an article or main element, its content is the article, fixed texts included.
+    Elsewhere the article is in the sections that hold text of the page's own, other than links;
+    only fixed links in lists, as menus have them, are left out there. A page without any text of
+    its own is a copy, which says nothing about the template, and is kept whole.
     """
     _, blocks = parse(page)
     shown = [b for b in blocks if not b.place.around]
     article = [b for b in shown if b.place.in_article]
-    own = [b for b in article or shown if b.key() not in template]
-    if article:
-        size = sum(len(b.text) for b in article)
-        return "\n".join(b.text for b in (own if 2 * sum(len(b.text) for b in own) > size else article))
-    return "\n".join(b.text for b in own if not b.all_links)
+    if not article:
+        fixed = [b.key() in template for b in shown]
+        own = [b for b, f in zip(shown, fixed) if not f]
+        sections = {b.place.section for b in own if not b.all_links} or {b.place.section for b in own or shown}
+        article = [b for b, f in zip(shown, fixed) if b.place.section in sections and not (own and f and b.all_links and b.place.tag == "li")]
+    return "\n".join(b.text for b in article)
 
 
 def templates(pages: DataFrame) -> DataFrame:
     """(host, template): the keys of the texts that belong to each host's template.
 
     Occurrence vectors are compared by a digest, so that a host's pages never meet in one task.
-    A template text is on at least half of the host's pages, which bounds their number.
+    A template text is on at least half of the host's pages, which bounds their number. Pages with
+    the same content count once.
     """
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -156,7 +164,8 @@ def templates(pages: DataFrame) -> DataFrame:
                 out += [(host, page, key, is_text, n) for (key, is_text), n in seen.items()]
             yield pd.DataFrame(out, columns=["host", "page", "token", "is_text", "n"])
 
-    seen = pages.select("host", F.xxhash64("page_id", "html").alias("page"), "html").mapInPandas(
+    distinct = pages.select("host", F.xxhash64("html").alias("page"), "html").dropDuplicates(["host", "page"])
+    seen = distinct.select("host", "page", "html").mapInPandas(
         tokens, "host string, page long, token long, is_text boolean, n long")
     vectors = saved(seen.groupBy("host", "token", "is_text").agg(
         F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES), "vectors")

@@ -186,3 +186,16 @@ def test_page_texts(spark):
     got = sorted(html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
     expected = [(i, f"Text {i} & more here\nSecond <{i}>") for i in range(8)] + [(20, "Head\nA bc"), (21, "plain text"), (22, ""), (23, ""), (23, "")]
     assert [tuple(r) for r in got] == expected
+
+
+def test_article_keeps_fixed_texts_and_links(spark):
+    """Made-up pages: recipes with the same headings, and a host whose pages are all the same."""
+    menu = '<ul><li><a href="/">Home</a></li></ul><div>Site notice</div>'
+    def recipe(i: int, tag: str) -> str:
+        return f'<body>{menu}<{tag}><h2>Ingredients</h2><p>Item {i}</p><p><a href="/{i}">Source {i}</a></p></{tag}></body>'
+    rows = [(i, "https://a.example/", recipe(i, "article")) for i in range(8)] + [(10 + i, "https://b.example/", recipe(i, "div")) for i in range(8)]
+    rows += [(20 + i, "https://c.example/", "<body><div><p>One text</p><p>and more</p></div></body>") for i in range(6)]
+    got = dict(html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    for i in range(8):
+        assert got[i] == got[10 + i] == f"Ingredients\nItem {i}\nSource {i}"
+    assert {got[20 + i] for i in range(6)} == {"One text\nand more"}
