@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]  # role and text
 Template = Callable[[list[Turn]], str]
 
-#: Turns that a rendering goes back; a template that rewrites older ones is not noticed.
-LOOK_BACK = 32
 OPEN, CLOSE = "<turn ", "</turn>\n"
 ESCAPES = {"\\": "\\\\", "<": "\\l", ">": "\\g"}
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -43,9 +41,23 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(lambda m: back[m[1]], text)
 
 
-def marked_turns(turns: list[Turn]) -> str:
-    """The standard template: each turn between marks that no text can hold."""
-    return "".join(f"{OPEN}{escape(role)}>{escape(text)}{CLOSE}" for role, text in turns)
+class EachTurn:
+    """A template that writes every turn by itself, whatever stands before or after it."""
+
+    def __init__(self, write: Callable[[str, str], str]) -> None:
+        self.write = write
+
+    def __call__(self, turns: list[Turn]) -> str:
+        return "".join(self.write(role, text) for role, text in turns)
+
+
+def marked_turn(role: str, text: str) -> str:
+    """A turn between marks that no text can hold."""
+    return f"{OPEN}{escape(role)}>{escape(text)}{CLOSE}"
+
+
+#: The standard template.
+marked_turns = EachTurn(marked_turn)
 
 
 def read_turns(formatted: str) -> list[Turn]:
@@ -57,22 +69,26 @@ def read_turns(formatted: str) -> list[Turn]:
     return turns
 
 
-def turn_spans(turns: Iterator[Turn], render: Template, look_back: int = LOOK_BACK) -> Iterator[tuple[str, int, int]]:
+def turn_spans(turns: Iterator[Turn], render: Template) -> Iterator[tuple[str, int, int]]:
     """For each turn, what it adds to the output and where its text lies in that.
 
+    What the template writes for no turns at all belongs to the first turn. Every rendering starts
+    from the first turn, so its cost grows with the turns before; only an ``EachTurn`` needs none.
     Raises RewritesHistory if the output for the turns so far isn't how the next output begins.
     """
-    recent: list[Turn] = []
+    history: list[Turn] = []
+    before, told = render(history), 0
     for role, text in turns:
-        before = render(recent)
-        outputs = [render([*recent, (role, x)]) for x in (text, "a", "b")]
+        outputs = [render([*history, (role, x)]) for x in (text, "a", "b")]
         if not all(x.startswith(before) for x in outputs):
             raise RewritesHistory(f"adding turn {role!r} changes the text of the turns before it")
-        added, one, other = (x[len(before):] for x in outputs)
+        added, one, other = (x[told:] for x in outputs)
         head = len(os.path.commonprefix([one, other]))
         tail = len(os.path.commonprefix([one[head:][::-1], other[head:][::-1]]))
         yield added, head, len(added) - tail
-        recent = [*recent, (role, text)][-look_back:]
+        if not isinstance(render, EachTurn):
+            history.append((role, text))
+            before, told = outputs[0], len(outputs[0])
 
 
 def format_conversations(rows: DataFrame, render: Template = marked_turns) -> DataFrame:
@@ -83,7 +99,8 @@ def format_conversations(rows: DataFrame, render: Template = marked_turns) -> Da
     for turns that aren't the assistant's. The pieces in order are the formatted conversation.
     Turns are ordered by turn, then role and text; repeated rows are turns of their own. Null
     roles and texts count as empty, and rows with a null conv_id form one conversation. Turns
-    stream through in order, so that a conversation may have any number of them.
+    stream through in order. With an ``EachTurn`` a conversation may have any number of them; other
+    templates are given all turns so far.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))

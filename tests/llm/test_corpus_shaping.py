@@ -176,6 +176,23 @@ def test_template_that_rewrites_history_is_detected():
         list(chat_format.turn_spans(iter([("user", "one"), ("assistant", "two")]), last_only))
 
 
+def test_template_sees_the_conversation_from_its_start():
+    """Made-up turns; the template numbers them, opens the text and insists on who speaks first."""
+    def numbered(turns):
+        assert all(role == ("assistant" if i % 2 else "user") for i, (role, _) in enumerate(turns))
+        return "<s>" + "".join(f"{i}:{text};" for i, (_, text) in enumerate(turns))
+
+    def forgetful(turns):
+        return "".join("-" if i == 0 and len(turns) > 40 else text for i, (_, text) in enumerate(turns))
+
+    turns = [("assistant" if i % 2 else "user", f"t{i}") for i in range(50)]
+    spans = list(chat_format.turn_spans(iter(turns), numbered))
+    assert "".join(piece for piece, _, _ in spans) == numbered(turns)
+    assert [piece[start:end] for piece, start, end in spans] == [text for _, text in turns]
+    with pytest.raises(chat_format.RewritesHistory):
+        list(chat_format.turn_spans(iter(turns), forgetful))
+
+
 def test_page_texts(spark):
     """Made-up pages: a notice that all of a host's pages share is no article text."""
     def page(body: str) -> str:
