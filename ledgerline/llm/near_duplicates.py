@@ -53,12 +53,12 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fp) of every row."""
+    """(doc_id, text_key, fp) of every row; text_key is a hash of the text."""
     @F.pandas_udf(LongType())
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash("text").alias("fp"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), simhash("text").alias("fp"))
 
 
 class BKTree:
@@ -160,20 +160,27 @@ def fingerprint_links(prints: DataFrame, radius: int, tree_size: int = TREE_SIZE
             .mapInPandas(search, "a long, b long").distinct())
 
 
+def _components(prints: DataFrame, radius: int) -> DataFrame:
+    """(fp, first, component) of each distinct fingerprint: its first row, and the smallest
+    fingerprint that links reach. Rows are in order of doc_id, then text_key; null ids come last."""
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    distinct = saved(prints.groupBy("fp").agg(F.min(row).alias("first")), "distinct-fingerprints")
+    labels = connected_components(fingerprint_links(distinct.select("fp", F.col("fp").alias("id")), radius))
+    return distinct.join(labels, distinct["fp"] == labels["node"], "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Return doc_id, fingerprint (16 hex digits) and component_id for every row of ``docs``.
 
     component_id is the smallest doc_id that links of at most ``radius`` differing bits reach. A
     null or wordless text has fingerprint zero and is linked like any other. Repeated rows stay.
-    A row with a null doc_id gets the component of its fingerprint, null if no id is known
-    there. Only the columns doc_id and text are read.
+    Rows with a null doc_id are linked like others; component_id is null if no id is known in the
+    component. Only the columns doc_id and text are read.
     """
     prints = saved(with_fingerprints(docs, shingle_words), "fingerprints")
-    distinct = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("id")), "distinct-fingerprints")
-    links = fingerprint_links(distinct.where("id is not null"), radius)
-    labels = connected_components(links)
-    groups = distinct.join(labels, distinct["id"] == labels["node"], "left").select(
-        "fp", F.coalesce("component", "id").alias("component_id"))
+    found = saved(_components(prints, radius), "components")
+    ids = found.groupBy("component").agg(F.min("first")["doc_id"].alias("component_id"))
+    groups = found.join(ids, "component").select("fp", "component_id")
     return prints.join(groups, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
@@ -181,10 +188,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 def one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest doc_id.
 
-    Rows that share that doc_id are repeats of it; one of them stays. Rows without a doc_id
-    cannot be compared by id and stay.
+    Rows without a doc_id come after all others. Of different texts that share an id, each is
+    compared as a document of its own; of repeated rows one stays.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.select(docs.columns).union(docs.where("doc_id is null"))
+    prints = saved(with_fingerprints(docs, shingle_words), "fingerprints")
+    first = _components(prints, radius).groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_text"))
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    kept = keyed.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_key"]).select(docs.columns)

@@ -72,3 +72,9 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [1, 3, 7]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_without_or_with_shared_ids(spark):
+    rows = [(None, "no id here at all"), (None, "no id here at all"), (None, "a b c d"), (4, "a b c d"), (4, "quite another text"), (4, "quite another text")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(4, "a b c d"), (4, "quite another text"), (None, "no id here at all")]
