@@ -23,10 +23,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told, as they hold no letters."""
+    """Drop documents that hold no letters and so are in no language."""
     profiles = language_id.learn_profiles(docs, F.lit(True))
     found = language_id.identify(docs, profiles)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    return found.where(~F.col("lang_pred").eqNullSafe(language_id.UNKNOWN)).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -79,7 +79,8 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFI
     """Add lang_pred and score to every row, from its text alone.
 
     The score is 1 less the distance as a share of the largest possible. A null text, or one
-    without a letter, is ``und`` with score 0, as is every text if there are no profiles.
+    without a letter, is ``und`` with score 0. If there are no profiles, the language of texts with
+    letters is null, with score 0.
     """
     names = sorted(profiles)
     known = np.unique(np.concatenate([profiles[n] for n in names])) if names else np.empty(0, np.int64)
@@ -87,10 +88,12 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFI
     for column, name in enumerate(names):
         ranks[np.searchsorted(known, profiles[name]), column] = np.arange(len(profiles[name]))
 
-    def nearest(text: str | None) -> tuple[str, float]:
+    def nearest(text: str | None) -> tuple[str | None, float]:
         top = most_frequent(*ngram_counts(text), size)
-        if not len(top) or not names:
+        if not len(top):
             return UNKNOWN, 0.0
+        if not names:
+            return None, 0.0
         at = np.searchsorted(known, top)
         at[(at == len(known)) | (known[np.minimum(at, len(known) - 1)] != top)] = len(known)
         theirs = ranks[at]

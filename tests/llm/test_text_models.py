@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import language_id, toxicity
 from ledgerline.llm.language_model import estimates, language_model_scores, learned_weights
 
@@ -57,6 +58,11 @@ def test_language_id(spark):
     assert language_id.identify(odd, {}).count() == 3 and language_id.learn_profiles(docs.limit(0), F.lit(True)) == {}
 
 
+def test_texts_with_letters_stay_without_known_languages(spark):
+    docs = spark.createDataFrame([(1, None, "some words"), (2, None, "12 !?"), (3, None, None)], "doc_id long, lang string, text string")
+    assert [r.doc_id for r in corpus_pipeline.in_known_languages(spark, docs, "").collect()] == [1]
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Texts of random letters; a made-up word marks the toxic ones."""
     r, rows = random.Random(4), []
