@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import html_text, language_id, language_model, mixing, near_duplicates, nearest, packing, quality, toxicity
+from ledgerline.llm import byte_bpe, html_text, language_id, language_model, mixing, near_duplicates, nearest, packing, quality, toxicity
 from ledgerline.llm.common import fold_of, read_table
 
 
@@ -72,3 +72,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     found = html_text.extract_main_text(read_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes that they decode to. The vocabulary is
+    in the folder that the environment variable TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS_FILE), "rb") as file:
+        ranks = byte_bpe.read_ranks(file.read())
+    encoded = byte_bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
