@@ -37,7 +37,7 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def _whole_words(ranks: tuple[tuple[bytes, int], ...]) -> tiktoken.Encoding:
+def whole_words(ranks: tuple[tuple[bytes, int], ...]) -> tiktoken.Encoding:
     """An encoding that merges a word as it stands, without splitting it again."""
     return tiktoken.Encoding("words", pat_str="(?s:.+)", mergeable_ranks=dict(ranks), special_tokens={})
 
@@ -101,7 +101,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Encode the words, which arrive sorted, so that each distinct one is encoded once."""
-        encoding, last, ids = _whole_words(table.value), None, b""
+        encoding, last, ids = whole_words(table.value), None, b""
         for batch in batches:
             out = []
             for word in batch.column(2).to_pylist():

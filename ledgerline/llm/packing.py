@@ -11,9 +11,8 @@ one stretch of the mix only, so that every stretch of sequences has the sources
 
 from __future__ import annotations
 
-import base64
 import os
-import zlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,13 +23,16 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm import byte_bpe
 from ledgerline.llm.common import before_totals, saved
 from ledgerline.llm.mixing import row_key
 
-#: How the byte-level vocabulary splits text before merging, and its file of ranks.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's file of ranks, and the mark that it has an id for besides.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+MARK, MARK_ID = "<|endoftext|>", 50256
 END = 0
+#: Characters from which on a text is split into words before it's encoded.
+LONG_TEXT = 500_000
 DIMENSIONS, CURVE_BITS, HASHES = 4, 8, 1024
 CHUNK_TEXTS = 128
 #: Slots of a mix that are packed along one run of the curve.
@@ -38,14 +40,21 @@ STRETCH = 50
 
 
 class Tokenizer:
-    """Token ids of texts by byte-pair encoding; strings of special tokens are ordinary text."""
+    """Token ids of texts by byte-pair encoding; the end-of-text mark in a text has its own id."""
 
     def __init__(self, ranks: bytes) -> None:
-        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        table = byte_bpe.read_ranks(ranks)
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks=table, special_tokens={MARK: MARK_ID})
+        self.words = byte_bpe.whole_words(tuple(table.items()))
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
+        if len(text) < LONG_TEXT:
+            return np.array(self.encoding.encode(text, allowed_special="all", disallowed_special=()), dtype="<u4")
+        # The library can't split a run of a million blanks, so long texts are split here.
+        out: list[int] = []
+        for part in re.split(f"({re.escape(MARK)})", text):
+            out += [MARK_ID] if part == MARK else (i for word in byte_bpe.SPLIT.findall(part) for i in self.words.encode_ordinary(word))
+        return np.array(out, dtype="<u4")
 
 
 @lru_cache(maxsize=1)

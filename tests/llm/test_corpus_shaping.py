@@ -97,7 +97,8 @@ def test_packed_pieces_give_back_each_text(spark, vocabulary):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(vocabulary, "byte_bpe_50k.json"))
-    texts = ["", None, "Hello  world\n\n  it's 12,5 %", " lead and trail ", "a\tb \n c", "naïve Größe 東京", "tail\n next", "word " * 700, "x" * 3000]
+    texts = ["", None, "Hello  world\n\n  it's 12,5 %", " lead and trail ", "a\tb \n c", "naïve Größe 東京", "tail\n next", "word " * 700, "x" * 3000,
+             "one <|endoftext|>two<|endoftext|>", "a" + " " * 2_000_000 + "b <|endoftext|>\n"]
     docs = spark.createDataFrame([*enumerate(texts), (7, texts[7]), (None, "z")], "doc_id long, text string").withColumn("length", F.lit(0))
     pieces = packing.pack(docs, os.path.join(vocabulary, packing.RANKS_FILE), length=64).collect()
     sequences, found = defaultdict(list), defaultdict(list)
