@@ -8,25 +8,33 @@ documents they were given.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import language_id, mixing, near_duplicates, packing, toxicity
 from ledgerline.llm.common import read_table, saved
 
 
+def kept_by(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
+    """The rows of ``docs`` for which ``keep`` holds after ``judge`` has added its columns. The
+    documents' own columns stay as they are, also those that are named like the judge's."""
+    names = {c: c if c == "text" else f"own_{i}" for i, c in enumerate(docs.columns)}
+    judged = judge(docs.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()])).where(keep)
+    return judged.select(*[F.col(name).alias(c) for c, name in names.items()])
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a classifier learned from the folder's labels finds toxic."""
     model = toxicity.train_classifier(toxicity.training_rows(docs, read_table(spark, folder, "labels"), F.lit(True)))
-    return toxicity.toxicity_scores(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    return kept_by(docs, lambda d: toxicity.toxicity_scores(d, model), F.col("toxicity") < toxicity.THRESHOLD)
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold no letters and so are in no language."""
     profiles = language_id.learn_profiles(docs, F.lit(True))
-    found = language_id.identify(docs, profiles)
-    return found.where(~F.col("lang_pred").eqNullSafe(language_id.UNKNOWN)).select(docs.columns)
+    return kept_by(docs, lambda d: language_id.identify(d, profiles), ~F.col("lang_pred").eqNullSafe(language_id.UNKNOWN))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
