@@ -79,7 +79,25 @@ def test_toxicity_on_held_out_texts(spark):
     copies = docs.where("doc_id < 200").withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("doc_id") % 10 < 5, 60).otherwise(1))))
     same = toxicity.train_classifier(copies, sample=140)
     assert (same.embedding == model.embedding).all() and same.thresholds == model.thresholds
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 > 0, F.col("toxic")).alias("toxic"))
+    chosen = toxicity.training_rows(docs.union(docs.where("doc_id < 20")), labels, F.col("doc_id") < 200, sample=40).collect()
+    assert Counter(c.toxic for c in chosen) == {0: 40, 1: 40}
+    known = {d.text: d for d in docs.collect()}
+    assert len({c.text for c in chosen}) == 80 and all(known[c.text].toxic == c.toxic and known[c.text].doc_id % 10 and known[c.text].doc_id < 200 for c in chosen)
     odd = spark.createDataFrame([(1, None), (1, ""), (2, "!")], "doc_id long, text string")
     assert all(0 <= s.toxicity < toxicity.THRESHOLD for s in toxicity.toxicity_scores(odd, model).collect())
     untrained = toxicity.train_classifier(docs.limit(0))
     assert all(s.toxicity < toxicity.THRESHOLD for s in toxicity.toxicity_scores(odd, untrained).collect())
+
+
+def test_stages_keep_documents_own_columns(spark):
+    """Documents may have columns that are named like those of the models."""
+    r = random.Random(6)
+    texts = [" ".join("".join(r.choices("abcdefgh", k=4)) for _ in range(20)) + " zwokk" * (i % 2) for i in range(120)]
+    own = [(i, t, "xx", "web", 7, "mine", -1.5) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(own, "doc_id long, text string, lang string, source string, toxicity int, lang_pred string, score double")
+    model = toxicity.train_classifier(docs.withColumn("toxic", (F.col("doc_id") % 2).cast("int")))
+    kept = corpus_pipeline.kept_by(docs, lambda d: toxicity.toxicity_scores(d, model), F.col("toxicity") < toxicity.THRESHOLD)
+    found = [tuple(x) for x in kept.collect()]
+    assert kept.columns == docs.columns and 55 <= len(found) <= 65 and set(found) <= set(own)
+    assert sorted(tuple(x) for x in corpus_pipeline.in_known_languages(spark, docs, "").collect()) == own
