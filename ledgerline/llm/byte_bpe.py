@@ -3,16 +3,18 @@
 A corpus repeats its words, so each distinct word is encoded once. Texts are split into words,
 and a chunk of texts keeps every word's position as a number into the chunk's own list of distinct
 words. Those lists alone are shuffled by word, encoded, and joined back to their chunks, where the
-ids are put together by position. No word has more than one row per chunk, however frequent it is.
+ids are put together by position. A word goes out once per chunk, however frequent it is, and
+words and numbers travel compressed, as there are about as many of them as of letters.
 """
 
 from __future__ import annotations
 
 import base64
-import os
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,15 +22,15 @@ import pyarrow as pa
 import regex
 import tiktoken
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import saved
-
 #: How a byte-level vocabulary splits text before merging.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Characters of text in a chunk; a longer text is a chunk of its own.
 CHUNK_CHARS = 8_000_000
+MERGED = pa.schema([("chunk", pa.int64()), ("numbers", pa.binary()), ("sizes", pa.binary()), ("ids", pa.binary())])
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -58,30 +60,47 @@ def _listed(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2^32, compressed; small ones take little room."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u4").view("u1").reshape(-1, 4).T).tobytes(), 3)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), "u1").reshape(4, -1).T).view("<u4").ravel()
+
+
+def packed_words(words: list[str]) -> list[bytes]:
+    return [packed(np.fromiter(map(len, words), np.uint32, len(words))), zstandard.compress("".join(words).encode(), 3)]
+
+
+def unpacked_words(lengths: bytes, text: bytes) -> list[str]:
+    ends, joined = np.cumsum(unpacked(lengths)).tolist(), zstandard.decompress(text).decode()
+    return [joined[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, text) to one row per chunk: its rows, its distinct words, and each text's word numbers."""
-    pack = zstandard.ZstdCompressor(level=1).compress
+    """(row, text) to one row per chunk: its rows, how many words each text has, the words'
+    numbers in order, and the distinct words, frequent ones first."""
+    chunk = TaskContext.get().partitionId() << 32
     for batch in batches:
         texts = batch.column(1).to_pylist()
         for first, n in _chunks([len(t or "") for t in texts]):
-            numbers: dict[str, int] = defaultdict()
-            numbers.default_factory = numbers.__len__
+            number: dict[str, int] = defaultdict()
+            number.default_factory = number.__len__
             places = []
             for text in texts[first:first + n]:
                 words = SPLIT.findall(text or "")
-                places.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
-            # Frequent words get small numbers, which compress well.
-            count = np.bincount(np.concatenate(places), minlength=len(numbers))
-            order = np.argsort(-count, kind="stable")
-            rank = np.empty(len(order), "<u4" if len(order) > 1 << 16 else "<u2")
+                places.append(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))
+            every = np.concatenate(places)
+            order = np.argsort(-np.bincount(every, minlength=len(number)), kind="stable")
+            rank = np.empty(len(order), np.uint32)
             rank[order] = np.arange(len(order))
-            words = list(numbers)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([base64.b16encode(os.urandom(16)).decode()]),
-                _listed(batch.column(0).slice(first, n)),
-                _listed(pa.array([words[i] for i in order], pa.string())),
-                _listed(pa.array([pack(rank[p].tobytes()) for p in places], pa.binary())),
-            ], ["chunk", "rows", "words", "places"])
+            words = list(number)
+            columns = [packed(np.array([len(p) for p in places])), packed(rank[every]), *packed_words([words[i] for i in order])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk]), _listed(batch.column(0).slice(first, n)), *[pa.array([c], pa.binary()) for c in columns]],
+                ["chunk", "rows", "counts", "places", "lengths", "words"])
+            chunk += 1
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -91,42 +110,71 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
     text. A null or empty text has no ids. All other columns and all rows are kept, repeated ones
     too; a column already named ``into`` is replaced.
     """
+    spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in (text, into)]
     row = F.struct(F.lit(0).alias("all"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)])
     source = docs.select(row.alias("row"), F.col(text).alias("text"))
     row_type = source.schema["row"].dataType.simpleString()
-    chunks = saved(source.mapInArrow(
-        _split, f"chunk string, rows array<{row_type}>, words array<string>, places array<binary>"), "chunks")
-    table = docs.sparkSession.sparkContext.broadcast(tuple(ranks.items()))
+    # Both readers below take all columns of this shuffle, so Spark runs it once for the two.
+    chunks = source.mapInArrow(_split, f"chunk long, rows array<{row_type}>, counts binary, places binary, lengths binary, words binary").repartition("chunk")
+    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = spark.sparkContext.broadcast(tuple(ranks.items()))
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each chunk's distinct words with their numbers, by a hash of the word."""
+        for batch in batches:
+            for chunk, lengths, text in zip(*(batch.column(i).to_pylist() for i in (0, 4, 5))):
+                out: dict[int, tuple[list[int], list[str]]] = defaultdict(lambda: ([], []))
+                for number, word in enumerate(unpacked_words(lengths, text)):
+                    numbers, words = out[zlib.crc32(word.encode()) % buckets]
+                    numbers.append(number)
+                    words.append(word)
+                if out:
+                    rows = [(bucket, chunk, packed(np.array(numbers)), *packed_words(words)) for bucket, (numbers, words) in out.items()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "chunk", "numbers", "lengths", "words"])
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Encode the words, which arrive sorted, so that each distinct one is encoded once."""
-        encoding, last, ids = whole_words(table.value), None, b""
+        """The words' ids. A bucket's rows come one after the other, and each of its words is encoded once."""
+        encoding, current = whole_words(table.value), None
+        known: dict[str, list[int]] = {}
         for batch in batches:
             out = []
-            for word in batch.column(2).to_pylist():
-                if word != last:
-                    last, ids = word, np.array(encoding.encode_ordinary(word), "<u4").tobytes()
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())], ["chunk", "number", "ids"])
-
-    words = chunks.select("chunk", F.posexplode("words").alias("number", "word"))
-    encoded = (words.repartition("word").sortWithinPartitions("word")
-               .mapInArrow(merged, "chunk string, number int, ids binary"))
-    lists = encoded.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("words"))
+            for bucket, chunk, numbers, lengths, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket != current:
+                    current, known = bucket, {}
+                ids = []
+                for word in unpacked_words(lengths, text):
+                    if word not in known:
+                        known[word] = encoding.encode_ordinary(word)
+                    ids.append(known[word])
+                out.append((chunk, numbers, packed(np.array([len(i) for i in ids])), packed(np.fromiter(chain.from_iterable(ids), np.uint32))))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)] if out else [pa.array([], f.type) for f in MERGED], schema=MERGED)
+
+    words = chunks.mapInArrow(dealt, "bucket long, chunk long, numbers binary, lengths binary, words binary")
+    encoded = (words.repartition("bucket").sortWithinPartitions("bucket")
+               .mapInArrow(merged, "chunk long, numbers binary, sizes binary, ids binary"))
+    lists = encoded.groupBy("chunk").agg(F.collect_list(F.struct("numbers", "sizes", "ids")).alias("encoded"))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for at in range(batch.num_rows):
-                words = batch.column(2)[at].values
-                ids = [] if words is None else words.field("ids").to_pylist()
-                width = "<u4" if len(ids) > 1 << 16 else "<u2"
-                found = [b"".join(map(ids.__getitem__, np.frombuffer(unpack(p), width).tolist())) for p in batch.column(1)[at].as_py()]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[at].values, pa.array(found, pa.binary())], ["row", "ids"])
-
-    joined = chunks.select("chunk", "rows", "places").join(lists, "chunk", "left").select("rows", "places", "words")
-    return (joined.mapInArrow(placed, f"row {row_type}, ids binary")
+                counts, places = (unpacked(batch.column(i)[at].as_py()) for i in (2, 3))
+                parts = [tuple(map(unpacked, part.values())) for part in batch.column(6)[at].as_py() or []]
+                ids = np.concatenate([np.empty(0, np.uint32), *(p[2] for p in parts)])
+                size = np.zeros(sum(len(p[0]) for p in parts), np.int64)
+                start = size.copy()
+                before = 0
+                for numbers, sizes, own in parts:
+                    size[numbers], start[numbers] = sizes, before + np.cumsum(sizes) - sizes
+                    before += len(own)
+                sizes = size[places]
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                found = ids[np.repeat(start[places] - ends[:-1], sizes) + np.arange(ends[-1])].astype("<u4")
+                cuts = ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])].tolist()
+                texts = pa.array([found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(1)[at].values, texts], ["row", "ids"])
+
+    return (chunks.join(lists, "chunk", "left").mapInArrow(placed, f"row {row_type}, ids binary")
             .select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(kept)], F.col("ids").alias(into)))
 
 
