@@ -29,9 +29,10 @@ def arrival_ms(ts, offset_ms: int = ARRIVAL_OFFSET_MS) -> Column:
 
 
 def window_end_ms(t_ms, size_ms: int) -> Column:
-    """End of the epoch-aligned, half-open window [end - size, end) that holds ``t_ms``."""
+    """End of the epoch-aligned, half-open window [end - size, end) that holds ``t_ms``; null if
+    64 bits can't hold it."""
     t = col(t_ms)
-    return t - F.pmod(t, F.lit(size_ms)) + F.lit(size_ms)
+    return F.try_add(t, F.lit(size_ms) - F.pmod(t, F.lit(size_ms)))
 
 
 def signed_quantity(quantity, side) -> Column:

@@ -25,13 +25,11 @@ LEG_COLUMNS = ["bus_partition", "bus_offset", "leg_no", "order_id", "cusip", "ac
 
 def order_time(orders: DataFrame, time: str = "arrival",
                offset_ms: int = ARRIVAL_OFFSET_MS) -> DataFrame:
-    """Adds ``t``: the order's time in epoch ms, by arrival or by payload. Payload times that no
-    timestamp can hold (beyond the year 294,000) belong to no window; their orders are left out."""
+    """Adds ``t``: the order's time in epoch ms, by arrival or by payload, as it is written."""
     if time == "arrival":
         return orders.withColumn("t", arrival_ms("bus_time", offset_ms))
     if time == "payload":
-        return orders.where(F.col("event_time").between(-LAST_TIMESTAMP_MS, LAST_TIMESTAMP_MS)
-                            ).withColumn("t", F.col("event_time"))
+        return orders.withColumn("t", F.col("event_time"))
     raise ValueError(f"time must be 'arrival' or 'payload', not {time!r}")
 
 
@@ -40,8 +38,7 @@ def signed_legs(orders: DataFrame, time: str = "arrival",
     """One row per allocation: ``bus_partition, bus_offset, leg_no`` (position in the
     allocation array from 0), ``order_id, cusip, account, sub_account``, the signed 64-bit
     ``quantity`` and ``event_time`` (epoch ms). Also keeps ``ts``, the same time as a timestamp,
-    for event-time windows, and the order's arrival ``bus_time``, which carries the watermark
-    of a stream."""
+    null if none can hold it (beyond the year 294,000), and the order's arrival ``bus_time``."""
     timed = order_time(orders, time, offset_ms)
     exploded = timed.select(
         "bus_partition", "bus_offset", "bus_time", "order_id", "cusip", "buy_sell", "t",
@@ -53,7 +50,7 @@ def signed_legs(orders: DataFrame, time: str = "arrival",
         F.col("a.sub_account").alias("sub_account"),
         signed_quantity(F.col("a.quantity"), F.col("buy_sell")).alias("quantity"),
         F.col("t").alias("event_time"),
-        F.timestamp_millis(F.col("t")).alias("ts"),
+        F.when(F.col("t").between(-LAST_TIMESTAMP_MS, LAST_TIMESTAMP_MS), F.timestamp_millis(F.col("t"))).alias("ts"),
         "bus_time",
     )
 

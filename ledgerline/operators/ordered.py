@@ -123,3 +123,22 @@ def last_before(df: DataFrame, keys: list[str], order: list[str], value: str | C
     return (base.join(seed, [_KEY, _BUCKET])
             .withColumn(out, F.coalesce(inside, F.col("_seed")))
             .drop(_KEY, _BUCKET, "_seed", "_scan_value"))
+
+
+def last_of_each(df: DataFrame, keys: list[str], order: list[str], values: dict[str, str], first: str,
+                 first_out: str, bucket_width: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Adds, for each ``out: value`` of ``values``, the key's last non-null value up to this row,
+    and ``first_out``: the column ``first`` of the key's first row."""
+    base = _bucketed(df, keys, order[0], bucket_width)
+    order_key = F.struct(*[F.col(c) for c in order])
+    per_bucket = base.groupBy(_KEY, _BUCKET).agg(
+        F.min_by(first, order_key).alias("_bucket_first"),
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), order_key)).alias(f"_bucket_{out}") for out, v in values.items()])
+    before = _by_key().rowsBetween(Window.unboundedPreceding, -1)
+    seed = per_bucket.select(
+        _KEY, _BUCKET, F.first("_bucket_first").over(_by_key()).alias(first_out),
+        *[F.last(f"_bucket_{out}", ignorenulls=True).over(before).alias(f"_seed_{out}") for out in values])
+    inside = _in_bucket(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (base.join(seed, [_KEY, _BUCKET])
+            .withColumns({out: F.coalesce(F.last(v, ignorenulls=True).over(inside), F.col(f"_seed_{out}")) for out, v in values.items()})
+            .drop(_KEY, _BUCKET, *[f"_seed_{out}" for out in values]))

@@ -28,11 +28,12 @@ def duplicate_orders(orders: DataFrame) -> DataFrame:
 
 def late_orders(orders: DataFrame, allowance_ms: int = LATENESS_ALLOWANCE_MS) -> DataFrame:
     """Orders whose JSON timestamp lags their arrival by more than the allowance (timestamps of
-    0 or in seconds included)."""
+    0 or in seconds included). A lag beyond 64 bits is given as the largest number they hold."""
     arrival = F.unix_millis("bus_time")
+    lag = arrival.cast("decimal(20,0)") - F.col("event_time").cast("decimal(20,0)")
     return (orders.select("bus_partition", "bus_offset", "order_id", "cusip", "event_time",
                           arrival.alias("arrival_time"),
-                          (arrival - F.col("event_time")).alias("lateness_ms"))
+                          F.least(lag, F.lit(2 ** 63 - 1).cast("decimal(21,0)")).cast("bigint").alias("lateness_ms"))
             .where(F.col("lateness_ms") > F.lit(allowance_ms)))
 
 
@@ -92,10 +93,12 @@ def reconcile_positions(computed: DataFrame, published: DataFrame) -> DataFrame:
     ``computed`` has ``cusip, account, sub_account, window_end, quantity``; ``published`` is
     typed account-level position records. When a key is published more than once, the last in
     (bus_time, bus_partition, bus_offset) counts. Keys are matched as one struct, so null
-    parts match each other.
+    parts match each other. Windows are matched by their last millisecond, which any published
+    timestamp can be; an end that 64 bits can't hold is null.
     """
-    key_cols = ["cusip", "account", "sub_account", "window_end"]
-    pub = (published.withColumn("window_end", F.col("event_time") + F.lit(1))
+    key_cols = ["cusip", "account", "sub_account", "event_time"]
+    computed = computed.withColumn("event_time", F.col("window_end") - F.lit(1))
+    pub = (published
            .groupBy(*key_cols)
            .agg(F.max_by("quantity", F.struct("bus_time", "bus_partition", "bus_offset"))
                 .alias("published_quantity")))
@@ -104,5 +107,6 @@ def reconcile_positions(computed: DataFrame, published: DataFrame) -> DataFrame:
                             F.col("quantity").alias("computed_quantity"))
     both = left.join(right, "k", "full")
     differ = (~F.col("published_quantity").eqNullSafe(F.col("computed_quantity")))
-    return both.where(differ).select(*[F.col(f"k.{c}").alias(c) for c in key_cols],
+    return both.where(differ).select("k.cusip", "k.account", "k.sub_account",
+                                     F.try_add("k.event_time", F.lit(1).cast("bigint")).alias("window_end"),
                                      "published_quantity", "computed_quantity")

@@ -71,15 +71,20 @@ VALUATION_COLUMNS = ["bus_partition", "bus_offset", "level", "cusip", "account",
                      "quantity", "price", "market_value", "position_time", "price_time"]
 
 
-def value_positions(positions: DataFrame, ticks: DataFrame, time: str = "arrival") -> DataFrame:
+def _arrival_of(t: str, keep_time: bool) -> list[Column]:
+    """``time``, an arrival in epoch ms, from one in microseconds, if it's asked for."""
+    return [F.floor(F.col(t) / F.lit(1000)).alias("time")] if keep_time else []
+
+
+def value_positions(positions: DataFrame, ticks: DataFrame, time: str = "arrival", keep_time: bool = False) -> DataFrame:
     """Positions of both levels valued at the last earlier tick of their cusip; positions with
-    no earlier tick give no row."""
+    no earlier tick give no row. ``keep_time`` adds the position's arrival as ``time``."""
     found = with_last_tick(positions, ticks, time).where(F.col("tick").isNotNull())
     return found.select(
         "bus_partition", "bus_offset", "_pos.level", "cusip", "_pos.account",
         "_pos.sub_account", "_pos.quantity", F.col("tick.price").alias("price"),
         market_value(F.col("tick.price"), F.col("_pos.quantity")).alias("market_value"),
-        "_pos.position_time", F.col("tick.price_time").alias("price_time"))
+        "_pos.position_time", F.col("tick.price_time").alias("price_time"), *_arrival_of("_t", keep_time))
 
 
 def unvalued_positions(positions: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -103,34 +108,29 @@ def revalue_on_tick(positions: DataFrame, ticks: DataFrame) -> DataFrame:
         "pos.position_time")
 
 
-def value_first_arrival(positions: DataFrame, ticks: DataFrame) -> DataFrame:
+def value_first_arrival(positions: DataFrame, ticks: DataFrame, keep_time: bool = False) -> DataFrame:
     """The two-slot rule, per cusip: if its first record in arrival order is a tick,
     positions emit, valued at the last earlier tick (trigger 'position'); if it is a position,
     ticks emit, valuing the last earlier position (trigger 'tick').
 
-    The first side per cusip is one row per security, a table that does not grow with the data.
+    One ordered scan carries the last tick, the last position and the first side along.
+    ``keep_time`` adds the arrival of the emitting record as ``time``.
     """
-    events = _events(positions, ticks, "arrival")
-    first = events.groupBy("cusip").agg(
-        F.min_by("_side", F.struct(*[F.col(c) for c in ORDER])).alias("first_side"))
-    on_position = value_positions(positions, ticks).select(
-        F.lit("position").alias("trigger"), "bus_partition", "bus_offset", "cusip", "account",
-        "sub_account", "quantity", "price", "market_value",
-        F.lit(POSITION).alias("emitting_side"))
-    on_tick = revalue_on_tick(positions, ticks).select(
-        F.lit("tick").alias("trigger"), "bus_partition", "bus_offset", "cusip", "account",
-        "sub_account", "quantity", "price", "market_value", F.lit(TICK).alias("emitting_side"))
-    both = on_position.unionByName(on_tick)
+    scanned = ordered.last_of_each(_events(positions, ticks, "arrival"), ["cusip"], ORDER,
+                                   {"tick": "_tick", "pos": "_pos"}, "_side", "first_side", ARRIVAL_BUCKET_US)
     # The side that arrived first fills its slot; the other side's arrivals emit.
-    chosen = both.join(first, "cusip").where(F.col("emitting_side") != F.col("first_side"))
-    return chosen.select("trigger", "bus_partition", "bus_offset", "cusip", "account",
-                         "sub_account", "quantity", "price", "market_value")
+    found = scanned.where((F.col("_side") != F.col("first_side")) & F.col("tick").isNotNull() & F.col("pos").isNotNull())
+    return found.select(
+        F.when(F.col("_side") == F.lit(TICK), F.lit("tick")).otherwise(F.lit("position")).alias("trigger"),
+        "bus_partition", "bus_offset", "cusip", "pos.account", "pos.sub_account", "pos.quantity",
+        F.col("tick.price").alias("price"),
+        market_value(F.col("tick.price"), F.col("pos.quantity")).alias("market_value"), *_arrival_of("_t", keep_time))
 
 
 def revalue_accounts_on_tick(positions: DataFrame, ticks: DataFrame,
-                             bucket_us: int = HOLDING_BUCKET_US) -> DataFrame:
+                             bucket_us: int = HOLDING_BUCKET_US, keep_time: bool = False) -> DataFrame:
     """Each tick values the latest earlier position of every (account, sub_account) of its
-    cusip: one row per tick and holding key.
+    cusip: one row per tick and holding key. ``keep_time`` adds the tick's arrival as ``time``.
 
     The result has a row per tick and active key, so it is produced per (cusip, time bucket):
     a key's state at the start of a bucket comes from the last position of its latest earlier
@@ -174,7 +174,7 @@ def revalue_accounts_on_tick(positions: DataFrame, ticks: DataFrame,
     return joined.select(
         "x.bus_partition", "x.bus_offset", "x.cusip", "s.account", "s.sub_account",
         "s.quantity", "x.price", market_value(F.col("x.price"), F.col("s.quantity"))
-        .alias("market_value"))
+        .alias("market_value"), *_arrival_of("x.o.t", keep_time))
 
 
 def last_tick_at(events: DataFrame, ticks: DataFrame) -> DataFrame:

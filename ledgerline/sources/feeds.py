@@ -77,14 +77,7 @@ def read_feed_stream(spark: SparkSession, path: str, schema: T.StructType = FEED
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:
-    """One row per bus record: stored copies (same topic, partition and offset) count once.
-
-    A batch table is deduplicated with a partial (map-side) then final aggregation on the record
-    id. A stream must carry a watermark (on ``bus_time``); seen ids are remembered until the
-    watermark passes them, which bounds the state.
-    """
-    if feed.isStreaming:
-        return feed.dropDuplicatesWithinWatermark(RECORD_ID)
+    """One row per bus record: stored copies (same topic, partition and offset) count once."""
     return feed.dropDuplicates(RECORD_ID)
 
 
@@ -94,7 +87,12 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 
 def _parse_stage(records: DataFrame, fields: list[str]) -> DataFrame:
     """Parse once, then pick every wire field once: ``_v`` (the message), ``_keys`` (its field
-    names) and one VARIANT column ``_f_<field>`` per wire field."""
+    names) and one VARIANT column ``_f_<field>`` per wire field.
+
+    A table is dealt out by record id first. Its deduplication needs that anyway, and the parse
+    then runs in many tasks, however few files or row groups the table has."""
+    if not records.isStreaming:
+        records = records.repartition(*RECORD_ID)
     parsed = records.withColumn("_alone", vc.parse_before(F.col("value"), F.col("bus_offset"))).select(
         "*", F.try_variant_get("_alone", "$[0]", "variant").alias("_v"),
         vc.only_one_before(F.col("_alone"), F.col("bus_offset")).alias("_complete")).drop("_alone")
@@ -183,9 +181,9 @@ def _with_verdict(df: DataFrame, reason: Column, typed: list[Column], copies: bo
     """The verdict and typed columns of every stored row, then one row per bus record.
 
     Stored copies are identical, so they get identical verdicts and deduplicating after the
-    parse is the same as before it. Doing it after has two effects: parsing runs in the scan
-    tasks, and the deduplicating aggregate stands between the parse and any later filter on
-    ``accepted``, so the optimizer cannot inline the parse into that filter.
+    parse is the same as before it. Doing it after puts the deduplicating aggregate between the
+    parse and any later filter on ``accepted``, so the optimizer cannot inline the parse into that
+    filter.
     ``copies`` keeps stored copies, for results that they don't change.
     """
     out = df.select("topic", "bus_partition", "bus_offset", "bus_time", "value",
@@ -257,7 +255,7 @@ def _allocation_row(info: Column) -> Column:
     )
 
 
-def order_records(feed: DataFrame, allow_nested: bool = False) -> DataFrame:
+def order_records(feed: DataFrame, allow_nested: bool = False, copies: bool = False) -> DataFrame:
     """Every distinct order bus record with its verdict and typed order columns.
 
     Accepted: one complete JSON object with only order fields; allocation elements with only
@@ -300,7 +298,7 @@ def order_records(feed: DataFrame, allow_nested: bool = False) -> DataFrame:
         _integer_or_zero("orderTime", "bigint").alias("order_time"),
         _integer_or_zero("timestamp", "bigint").alias("event_time"),
         F.transform("_alloc", _allocation_row).cast(ALLOCATION_TYPE).alias("allocations"),
-    ])
+    ], copies)
 
 
 ORDER_COLUMNS = ["bus_partition", "bus_offset", "bus_time", "order_id", "cusip", "asset_type",

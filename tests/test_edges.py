@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import market_value, utc_date, utc_hour
+from ledgerline.operators import quality, windows
 from ledgerline.operators.legs import signed_legs
 from ledgerline.sources import feeds
-from ledgerline.streaming.jobs import late_corrections_stream, with_event_time
+from ledgerline.streaming.jobs import with_event_time
+from ledgerline.streaming.views import allowed_legs
 
 MESSAGES = {
     feeds.order_records: '{"timestamp": 1, "cusip": "A", "buySell": "BUY", "quantity": 1, "allocations": []}',
@@ -52,10 +54,19 @@ def test_dates_and_hours_are_utc_in_any_session_zone(spark, zone):
     assert tuple(row) == ("2026-03-02", 1_772_492_400)
 
 
-def test_payload_time_out_of_range_leaves_other_orders(spark):
+def test_any_timestamp_counts(spark):
+    """Made-up orders stamped with the ends of the 64-bit range, in nanoseconds and in milliseconds."""
     order = "bus_partition int, bus_offset long, bus_time timestamp, order_id string, cusip string, buy_sell string, event_time long, allocations array<struct<account:string,sub_account:string,quantity:int>>"
-    rows = [(0, i, dt.datetime(2026, 3, 2), "o", "A", "BUY", t, [("ACC1", "S1", 5)]) for i, t in enumerate([2**63 - 1, 1_772_494_200_000])]
-    assert [r.bus_offset for r in signed_legs(spark.createDataFrame(rows, order), time="payload").collect()] == [1]
+    times = [-2**63, 2**63 - 1, 1_772_494_200_000_000_000, 1_772_494_200_000]
+    orders = spark.createDataFrame([(0, i, dt.datetime(2026, 3, 2), "o", "A", "BUY", t, [("ACC1", "S1", 5)]) for i, t in enumerate(times)], order)
+    found = windows.positions(signed_legs(orders, time="payload")).where("level = 'symbol'").collect()
+    ends = [t - t % 60_000 + 60_000 for t in times]
+    assert {r.window_end for r in found} == {None if e > 2**63 - 1 else e for e in ends} and sum(r.quantity for r in found) == 20
+    late = {r.event_time: r.lateness_ms for r in quality.late_orders(orders).collect()}
+    assert late == {-2**63: 2**63 - 1}
+    published = orders.select("bus_time", "bus_partition", "bus_offset", "cusip", F.lit("ACC1").alias("account"), F.lit("S1").alias("sub_account"), "event_time", F.lit(5).cast("long").alias("quantity"))
+    computed = spark.createDataFrame([("A", "ACC1", "S1", 1_772_494_200_001, 5)], "cusip string, account string, sub_account string, window_end long, quantity long")
+    assert {r.window_end for r in quality.reconcile_positions(computed, published).collect()} == {-2**63 + 1, None, times[2] + 1}
 
 
 def test_late_corrections_keep_legs_of_open_windows(spark):
@@ -65,7 +76,7 @@ def test_late_corrections_keep_legs_of_open_windows(spark):
     times = [(start + 1_000, 0), (start + 1_000, 90), (start + 1_000, 600), (start * 1_000_000, 0)]
     rows = [(0, i, dt.datetime.fromtimestamp(start / 1000 + 1 + late), "o", "A", "BUY", t, [("ACC1", "S1", 5)])
             for i, (t, late) in enumerate(times)]
-    legs = late_corrections_stream(spark.createDataFrame(rows, order))
+    legs = allowed_legs(spark.createDataFrame(rows, order))
     assert [(r.window_end, r.quantity) for r in legs.collect()] == [(start + 180_000, 5)] * 2
 
 
