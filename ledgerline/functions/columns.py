@@ -18,11 +18,6 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_ms(ts) -> Column:
-    """A timestamp as epoch milliseconds (sub-millisecond digits truncated)."""
-    return F.unix_millis(col(ts))
-
-
 def arrival_ms(ts, offset_ms: int = ARRIVAL_OFFSET_MS) -> Column:
     """Arrival-based event time: the bus append time minus the producer offset, epoch ms."""
     return F.unix_millis(col(ts)) - F.lit(offset_ms)

@@ -66,8 +66,3 @@ def account_legs(legs: DataFrame, account: str = "ACC16", sub_account: str = "S1
 def drop_incomplete_legs(legs: DataFrame) -> DataFrame:
     """Legs with a cusip, an account and a sub-account (blank text counts as present)."""
     return legs.dropna(subset=["cusip", "account", "sub_account"])
-
-
-def symbol_legs(legs: DataFrame) -> DataFrame:
-    """Legs without accounts: ``cusip, quantity, event_time``; repeated legs stay."""
-    return legs.select("cusip", "quantity", "event_time")

@@ -142,3 +142,16 @@ def last_of_each(df: DataFrame, keys: list[str], order: list[str], values: dict[
     return (base.join(seed, [_KEY, _BUCKET])
             .withColumns({out: F.coalesce(F.last(v, ignorenulls=True).over(inside), F.col(f"_seed_{out}")) for out, v in values.items()})
             .drop(_KEY, _BUCKET, *[f"_seed_{out}" for out in values]))
+
+
+def greatest_upto(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                  bucket_width: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Adds ``out``: the key's greatest non-null ``value`` up to this row."""
+    base = _bucketed(df, keys, order[0], bucket_width)
+    per_bucket = base.groupBy(_KEY, _BUCKET).agg(F.max(value).alias("_bucket_max"))
+    before = _by_key().rowsBetween(Window.unboundedPreceding, -1)
+    seed = per_bucket.select(_KEY, _BUCKET, F.max("_bucket_max").over(before).alias("_seed"))
+    inside = F.max(value).over(_in_bucket(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (base.join(seed, [_KEY, _BUCKET])
+            .withColumn(out, F.greatest(inside, F.col("_seed")))
+            .drop(_KEY, _BUCKET, "_seed"))

@@ -45,15 +45,10 @@ def window_totals(legs: DataFrame, keys: list[str], size_ms: int) -> DataFrame:
         *keys, F.unix_millis(F.col("w.end")).alias("window_end"), "quantity")
 
 
-def positions(legs: DataFrame, symbol_size_ms: int = ONE_MINUTE,
-              account_size_ms: int = THREE_MINUTES) -> DataFrame:
-    """Security positions (1-minute windows, null accounts) and account positions (3-minute
-    windows) as one frame: ``level, cusip, account, sub_account, window_end, quantity``.
-
-    Both levels come from one aggregation, as with grouping sets: every leg is emitted once per
-    level with that level's key and window end, so a table is scanned, parsed and shuffled once
-    for both outputs. (On a stream, run :func:`window_totals` per level instead.)
-    """
+def by_level(legs: DataFrame, *kept: str, symbol_size_ms: int = ONE_MINUTE,
+             account_size_ms: int = THREE_MINUTES) -> DataFrame:
+    """Every leg once for its security and once for its account, each with that level's window end:
+    ``level, cusip, account, sub_account, window_end, quantity`` and the columns ``kept``."""
     none = F.lit(None).cast("string")
     per_level = F.explode(F.array(
         F.struct(F.lit("symbol").alias("level"), none.alias("account"),
@@ -62,8 +57,19 @@ def positions(legs: DataFrame, symbol_size_ms: int = ONE_MINUTE,
         F.struct(F.lit("account").alias("level"), F.col("account").alias("account"),
                  F.col("sub_account").alias("sub_account"),
                  window_end_ms("event_time", account_size_ms).alias("window_end"))))
-    expanded = legs.select("cusip", "quantity", per_level.alias("x")).select(
-        "x.level", "cusip", "x.account", "x.sub_account", "x.window_end", "quantity")
+    return legs.select("cusip", "quantity", *kept, per_level.alias("x")).select(
+        "x.level", "cusip", "x.account", "x.sub_account", "x.window_end", "quantity", *kept)
+
+
+def positions(legs: DataFrame, symbol_size_ms: int = ONE_MINUTE,
+              account_size_ms: int = THREE_MINUTES) -> DataFrame:
+    """Security positions (1-minute windows, null accounts) and account positions (3-minute
+    windows) as one frame: ``level, cusip, account, sub_account, window_end, quantity``.
+
+    Both levels come from one aggregation, as with grouping sets, so a table is scanned, parsed and
+    shuffled once for both outputs.
+    """
+    expanded = by_level(legs, symbol_size_ms=symbol_size_ms, account_size_ms=account_size_ms)
     return (expanded.groupBy("level", "cusip", "account", "sub_account", "window_end")
             .agg(F.sum("quantity").alias("quantity")))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import arrival_ms, market_value, text_key, utc_date
-from ledgerline.operators import holdings, legs as leg_ops, quality, rates, valuation, windows
+from ledgerline.operators import holdings, legs as leg_ops, quality, rates, restatements, valuation, windows
 from ledgerline.operators.limits import limit_crossings, with_limit
 from ledgerline.plans import ingest
 from ledgerline.session import stored
@@ -320,6 +320,13 @@ def stale_prices(spark: SparkSession, folder: str, max_age_ms: int = 900_000) ->
     return valuation.stale_prices(orders_to_valuations(spark, folder), max_age_ms)
 
 
+def valuation_restatements(spark: SparkSession, folder: str, wait_ms: int = 60_000) -> DataFrame:
+    """Position windows whose quantity or price changed after they were first published,
+    ``wait_ms`` after their end, because orders or prices arrived late."""
+    return restatements.restated_windows(
+        once(legs(spark, folder, time="payload"), folder), ticks(spark, folder), wait_ms)
+
+
 def price_bars_1min(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.price_bars(timed_ticks(spark, folder), windows.ONE_MINUTE)
 

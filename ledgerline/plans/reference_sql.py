@@ -623,6 +623,32 @@ FROM published p FULL JOIN (SELECT * FROM computed WHERE level = 'account') c
   AND p.sub_account IS NOT DISTINCT FROM c.sub_account AND p.window_end = c.window_end
 WHERE p.quantity IS DISTINCT FROM c.quantity"""
 
+VALUATION_RESTATEMENTS_SQL = _with(ORDERS_CTE, TICKS_CTE) + f""", timed AS (
+  SELECT l.*, epoch_us(o.bus_time) // 1000 AS arrival
+  FROM legs l JOIN orders o USING (bus_partition, bus_offset)
+), leveled AS (
+  SELECT 'symbol' AS level, cusip, NULL::VARCHAR AS account, NULL::VARCHAR AS sub_account,
+    {_window_end('payload_time', 60000)} AS window_end, quantity, arrival FROM timed
+  UNION ALL
+  SELECT 'account', cusip, account, sub_account, {_window_end('payload_time', 180000)}, quantity, arrival FROM timed
+), totals AS (
+  SELECT level, cusip, account, sub_account, window_end, CAST(sum(quantity) AS BIGINT) AS final_quantity,
+    CAST(sum(quantity) FILTER (arrival <= window_end + 60000) AS BIGINT) AS published_quantity
+  FROM leveled GROUP BY ALL
+), prices AS (
+  SELECT e.cusip, e.window_end, arg_max(k.price, (k.event_time, k.bus_partition, k.bus_offset)) AS final_price,
+    arg_max(k.price, (k.event_time, k.bus_partition, k.bus_offset)) FILTER (k.t_us // 1000 <= e.window_end + 60000) AS published_price
+  FROM (SELECT DISTINCT cusip, window_end FROM totals) e JOIN ticks k ON k.cusip = e.cusip AND k.event_time < e.window_end
+  GROUP BY ALL
+), found AS (
+  SELECT t.*, p.final_price, CASE WHEN t.published_quantity IS NOT NULL THEN p.published_price END AS published_price
+  FROM totals t LEFT JOIN prices p USING (cusip, window_end)
+)
+SELECT level, cusip, account, sub_account, window_end, published_quantity, final_quantity, published_price, final_price,
+  CAST(published_price * published_quantity AS DECIMAL(38,16)) AS published_value,
+  CAST(final_price * final_quantity AS DECIMAL(38,16)) AS final_value
+FROM found WHERE published_quantity IS DISTINCT FROM final_quantity OR published_price IS DISTINCT FROM final_price"""
+
 _QUOTES_CTE = """quotes AS (
   SELECT series, quote_date,
     arg_max({'open': open, 'high': high, 'low': low, 'close': close, 'loaded_at': loaded_at},
@@ -726,5 +752,6 @@ BY_RESULT = {
     "hourly_account_value": HOURLY_ACCOUNT_VALUE_SQL,
     "intraday_exposure_limits": INTRADAY_EXPOSURE_LIMITS_SQL,
     "price_bars_1min": PRICE_BARS_1MIN_SQL,
+    "valuation_restatements": VALUATION_RESTATEMENTS_SQL,
     "stale_prices": STALE_PRICES_SQL,
 }
