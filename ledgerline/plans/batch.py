@@ -72,12 +72,6 @@ def legs(spark: SparkSession, folder: str, time: str = "arrival") -> DataFrame:
     return leg_ops.signed_legs(orders(spark, folder), time)
 
 
-def once(df: DataFrame, folder: str) -> DataFrame:
-    """``df`` for a job that reads it more than once: parsed once and stored, unless the folder holds
-    typed tables already."""
-    return df if isinstance(folder, ingest.TypedTables) else stored(df, "typed")
-
-
 # ---------------------------------------------------------------------------------------------
 # Feeds: validation, typing, republishing
 # ---------------------------------------------------------------------------------------------
@@ -193,23 +187,23 @@ def hourly_order_batches(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def running_position_by_security(spark: SparkSession, folder: str) -> DataFrame:
-    out = holdings.running_position(once(legs(spark, folder), folder), ["cusip"])
+    out = holdings.running_position(ingest.once(legs(spark, folder), folder), ["cusip"])
     return out.select("bus_partition", "bus_offset", "leg_no", "cusip", "event_time",
                       "quantity", "position")
 
 
 def running_position_by_account(spark: SparkSession, folder: str) -> DataFrame:
-    out = holdings.running_position(once(legs(spark, folder), folder), windows.ACCOUNT, ACCOUNT_BUCKET_MS)
+    out = holdings.running_position(ingest.once(legs(spark, folder), folder), windows.ACCOUNT, ACCOUNT_BUCKET_MS)
     return out.select("bus_partition", "bus_offset", "leg_no", "cusip", "account",
                       "sub_account", "event_time", "quantity", "position")
 
 
 def orders_to_settled_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return holdings.settled_positions(once(legs(spark, folder), folder), ["cusip"], 5_000)
+    return holdings.settled_positions(ingest.once(legs(spark, folder), folder), ["cusip"], 5_000)
 
 
 def settled_by_account(spark: SparkSession, folder: str) -> DataFrame:
-    return holdings.settled_positions(once(legs(spark, folder), folder), windows.ACCOUNT, 50_000,
+    return holdings.settled_positions(ingest.once(legs(spark, folder), folder), windows.ACCOUNT, 50_000,
                                       ACCOUNT_BUCKET_MS)
 
 
@@ -223,7 +217,7 @@ def timed_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 def end_of_day_valuation(spark: SparkSession, folder: str) -> DataFrame:
     day = utc_date(F.timestamp_millis("tick_time"))
-    trades = once(legs(spark, folder), folder)
+    trades = ingest.once(legs(spark, folder), folder)
     prices = holdings.last_price_at(timed_ticks(spark, folder), day, "as_of_date",
                                     holdings.leg_days(trades))
     valued = holdings.end_of_day_holdings(trades, windows.ACCOUNT).join(prices, ["cusip", "as_of_date"], "left")
@@ -234,14 +228,14 @@ def end_of_day_valuation(spark: SparkSession, folder: str) -> DataFrame:
 def daily_profit_and_loss(spark: SparkSession, folder: str) -> DataFrame:
     """What each security, account and sub-account gained or lost per day, on holdings and on the
     day's trades."""
-    trades, prices = once(legs(spark, folder), folder), once(timed_ticks(spark, folder), folder)
+    trades, prices = ingest.once(legs(spark, folder), folder), ingest.once(timed_ticks(spark, folder), folder)
     return holdings.daily_profit(valuation.price_trades(trades, prices), prices, windows.ACCOUNT,
                                  holdings.leg_days(trades))
 
 
 def hourly_account_value(spark: SparkSession, folder: str) -> DataFrame:
     """Net and gross value of each account's portfolio at the end of every trading hour."""
-    return holdings.hourly_account_value(once(legs(spark, folder), folder), timed_ticks(spark, folder))
+    return holdings.hourly_account_value(ingest.once(legs(spark, folder), folder), timed_ticks(spark, folder))
 
 
 def intraday_exposure_limits(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,47 +266,47 @@ def account_exposure_latest(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 def positions_to_market_values(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.value_positions(once(published_positions(spark, folder), folder), once(ticks(spark, folder), folder))
+    return valuation.value_positions(ingest.once(published_positions(spark, folder), folder), ingest.once(ticks(spark, folder), folder))
 
 
 def value_by_event_time(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.value_positions(once(published_positions(spark, folder), folder), once(ticks(spark, folder), folder),
+    return valuation.value_positions(ingest.once(published_positions(spark, folder), folder), ingest.once(ticks(spark, folder), folder),
                                      time="event")
 
 
 def unvalued_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.unvalued_positions(once(published_positions(spark, folder), folder),
-                                        once(ticks(spark, folder), folder))
+    return valuation.unvalued_positions(ingest.once(published_positions(spark, folder), folder),
+                                        ingest.once(ticks(spark, folder), folder))
 
 
 def revalue_on_tick(spark: SparkSession, folder: str) -> DataFrame:
-    out = valuation.revalue_on_tick(once(published_positions(spark, folder, "symbol"), folder),
-                                    once(ticks(spark, folder), folder))
+    out = valuation.revalue_on_tick(ingest.once(published_positions(spark, folder, "symbol"), folder),
+                                    ingest.once(ticks(spark, folder), folder))
     return out.select("bus_partition", "bus_offset", "cusip", "quantity", "price",
                       "market_value", "position_time")
 
 
 def revalue_accounts_on_tick(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.revalue_accounts_on_tick(once(published_positions(spark, folder, "account"), folder),
-                                              once(ticks(spark, folder), folder))
+    return valuation.revalue_accounts_on_tick(ingest.once(published_positions(spark, folder, "account"), folder),
+                                              ingest.once(ticks(spark, folder), folder))
 
 
 def value_first_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    out = valuation.value_first_arrival(once(published_positions(spark, folder, "symbol"), folder),
-                                        once(ticks(spark, folder), folder))
+    out = valuation.value_first_arrival(ingest.once(published_positions(spark, folder, "symbol"), folder),
+                                        ingest.once(ticks(spark, folder), folder))
     return out.select("trigger", "bus_partition", "bus_offset", "cusip", "quantity", "price",
                       "market_value")
 
 
 def value_accounts_first_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    return valuation.value_first_arrival(once(published_positions(spark, folder, "account"), folder),
-                                         once(ticks(spark, folder), folder))
+    return valuation.value_first_arrival(ingest.once(published_positions(spark, folder, "account"), folder),
+                                         ingest.once(ticks(spark, folder), folder))
 
 
 def orders_to_valuations(spark: SparkSession, folder: str) -> DataFrame:
     """Window positions computed from orders, each valued at the last tick whose tick time
     (arrival minus 5 s) is at or before the window's last millisecond."""
-    return valuation.value_windows(once(orders_to_positions(spark, folder), folder), once(ticks(spark, folder), folder))
+    return valuation.value_windows(ingest.once(orders_to_positions(spark, folder), folder), ingest.once(ticks(spark, folder), folder))
 
 
 def stale_prices(spark: SparkSession, folder: str, max_age_ms: int = 900_000) -> DataFrame:
@@ -324,7 +318,7 @@ def valuation_restatements(spark: SparkSession, folder: str, wait_ms: int = 60_0
     """Position windows whose quantity or price changed after they were first published,
     ``wait_ms`` after their end, because orders or prices arrived late."""
     return restatements.restated_windows(
-        once(legs(spark, folder, time="payload"), folder), ticks(spark, folder), wait_ms)
+        ingest.once(legs(spark, folder, time="payload"), folder), ticks(spark, folder), wait_ms)
 
 
 def price_bars_1min(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import utc_date
 from ledgerline.operators import rates
+from ledgerline.session import stored
 from ledgerline.sources import feeds
 
 ORDER_TABLE = "orders"
@@ -57,3 +58,9 @@ def write_typed_tables(spark: SparkSession, folder: str, out_dir: str,
 def read_typed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A typed table written by :func:`write_typed_tables`."""
     return spark.read.parquet(os.path.join(out_dir, table))
+
+
+def once(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` for a job that reads it more than once: parsed once and stored, unless the folder holds
+    typed tables already."""
+    return df if isinstance(folder, TypedTables) else stored(df, "typed")

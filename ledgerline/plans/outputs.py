@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import holdings, legs as leg_ops, windows
 from ledgerline.operators.windows import ACCOUNT
-from ledgerline.plans import batch
+from ledgerline.plans import batch, ingest
 from ledgerline.sinks import publish
 
 LARGEST_KEYS = ["outer_end", *ACCOUNT]
@@ -36,7 +36,7 @@ LEG_FEEDS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def write_order_feeds(spark: SparkSession, folder: str, out: str, names: list[str] | None = None) -> None:
     """Write the feeds of ``LEG_FEEDS``, or those named, to folders of their names under ``out``."""
-    legs = batch.once(batch.legs(spark, folder), folder)
+    legs = ingest.once(batch.legs(spark, folder), folder)
     for name in names or LEG_FEEDS:
         publish.write_feed(LEG_FEEDS[name](legs), f"{out}/{name}")
 
@@ -49,5 +49,5 @@ def republish(spark: SparkSession, folder: str, out: str) -> None:
 
 def write_holdings(spark: SparkSession, folder: str, path: str) -> None:
     """Write end-of-day holdings as a table partitioned by ``as_of_date``."""
-    held = holdings.end_of_day_holdings(batch.once(batch.legs(spark, folder), folder), ACCOUNT)
+    held = holdings.end_of_day_holdings(ingest.once(batch.legs(spark, folder), folder), ACCOUNT)
     held.write.partitionBy("as_of_date").parquet(path)
