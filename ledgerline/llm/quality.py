@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,26 +24,34 @@ WINDOW = 8
 #: Characters that separate words, as a space does.
 WORD_GAPS = "\t\n\v\f\r"
 
-#: Each rule's conditions for calling a document good and bad, on the counts of text_counts. A
-#: rule that only looks for a defect never calls a document good.
-Rules = dict[str, tuple[str | None, str]]
-RULES: Rules = {
-    "length": ("n_words >= 50", "n_words < 20"),
-    "word_length": ("word_chars between 3.5 * n_words and 8 * n_words", "word_chars < 2 * n_words or word_chars > 12 * n_words"),
-    "symbols": (None, "10 * n_symbols > n_words"),
-    "capitals": (None, "10 * n_capitals > 3 * word_chars"),
-    "repeated_words": (None, "10 * n_repeat_words > 2 * n_words"),
-    "repeated_lines": (None, "2 * n_dup_lines > n_lines"),
-    "variety": ("2 * n_distinct > n_words", "10 * n_distinct < n_words"),
+class Rule(NamedTuple):
+    """Conditions on the counts of text_counts for calling a document good and bad, and the chances
+    that the rule is believed to call a good and a bad document bad before any votes are seen. A rule
+    that only looks for a defect never calls a document good."""
+    good: str | None
+    bad: str
+    false_alarms: float
+    finds: float
+
+
+#: Repeated words and few words also occur in good texts; the other defects hardly do.
+RULES: dict[str, Rule] = {
+    "length": Rule("n_words >= 50", "n_words < 20", 0.02, 0.1),
+    "word_length": Rule("word_chars between 3.5 * n_words and 8 * n_words", "word_chars < 2 * n_words or word_chars > 12 * n_words", 0.002, 0.2),
+    "letters": Rule("10 * n_letters >= 9 * word_chars", "10 * n_letters < 8 * word_chars", 0.002, 0.2),
+    "symbols": Rule(None, "10 * n_symbols > n_words", 0.002, 0.2),
+    "capitals": Rule(None, "10 * n_capitals > 3 * word_chars", 0.002, 0.2),
+    "repeated_words": Rule(None, "10 * n_repeat_words > 2 * n_words", 0.02, 0.2),
+    "repeated_lines": Rule(None, "2 * n_dup_lines > n_lines", 0.002, 0.2),
+    "stutter": Rule(None, "10 * n_stutters > 2 * n_words", 0.002, 0.2),
+    "variety": Rule("2 * n_distinct > n_words", "10 * n_distinct < n_words", 0.002, 0.2),
 }
-#: Chances with which estimation starts: of a vote, for good and for bad documents.
-START = {GOOD: (0.8, 0.6), BAD: (0.002, 0.3)}
-START_GOOD = 0.8
-#: Documents' worth of weight that the start keeps.
-START_WEIGHT = 5.0
-#: Bounds on the estimates. A rule finds its defect in hardly any good document, while most
-#: defects leave the other rules content.
-FALSE_ALARMS, CONTENT = 0.002, 0.6
+#: Share of good documents, and of good and of bad documents without a defect that a rule calls good,
+#: as believed before any votes are seen.
+START_GOOD, CONTENT = 0.8, (0.9, 0.6)
+#: Weight of these beliefs against the votes of all documents. Without them, the commonest defect alone
+#: would come to mean "bad", and documents with any other defect would count as good.
+BELIEF = 0.5
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -88,14 +97,16 @@ def text_counts(docs: DataFrame) -> DataFrame:
         "n_symbols": without(r"[#*$%&|<>]+"), "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": repeated_words(F.col("_hashes")), "n_lines": F.size("_lines"),
         "n_distinct": F.size(F.array_distinct("_hashes")), "n_capitals": without(r"\p{Lu}+"),
+        "n_letters": without(r"[\p{L}\p{M}]+"),
+        "n_stutters": F.size(F.filter("_hashes", lambda h, i: F.coalesce(h == F.get("_hashes", i - 1), F.lit(False)))),
     }
     return parts.select("doc_id", *[c.cast("long").alias(name) for name, c in counts.items()])
 
 
-def votes(rules: Rules) -> Column:
+def votes(rules: dict[str, Rule]) -> Column:
     """The rules' votes as an array: 3 times the rule's number, and 0 for bad, 1 abstain, 2 good."""
     return F.array(*[(F.when(F.expr(bad), BAD).when(F.expr(good or "false"), GOOD).otherwise(ABSTAIN) + 3 * i + 1).cast("int")
-                     for i, (good, bad) in enumerate(rules.values())])
+                     for i, (good, bad, *_) in enumerate(rules.values())])
 
 
 def good_chance(chances: list[tuple[float, float]], good: float) -> Column:
@@ -106,33 +117,33 @@ def good_chance(chances: list[tuple[float, float]], good: float) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def estimate_rules(patterns: DataFrame, rules: Rules, rounds: int = 15) -> Column:
+def estimate_rules(patterns: DataFrame, rules: dict[str, Rule], rounds: int = 30) -> Column:
     """Expectation-maximisation over ``patterns`` of votes with n documents each.
 
     Returns the probability of good quality as an expression on ``votes``. Each round reads two
     sums for each possible vote; it is the last when the share of good documents has settled.
     """
-    start = []
-    for good_if, _ in rules.values():
-        said = START[GOOD] if good_if else (1e-6, 1e-6)
-        start += [START[BAD], tuple(1 - a - b for a, b in zip(START[BAD], said)), said]
-    chances, good = start, START_GOOD
+    start = []  # for bad, abstain and good of each rule: the chances for good and for bad documents
+    for rule in rules.values():
+        bad = (rule.false_alarms, rule.finds)
+        good = tuple(c * (1 - b) for c, b in zip(CONTENT, bad)) if rule.good else (1e-6, 1e-6)
+        start += [bad, tuple(1 - b - g for b, g in zip(bad, good)), good]
+    chances, share = start, START_GOOD
     for _ in range(rounds):
-        sums = {vote: (p, n - p) for vote, p, n in patterns.select("n", good_chance(chances, good).alias("p"), F.explode("votes").alias("vote"))
+        sums = {vote: (p, n - p) for vote, p, n in patterns.select("n", good_chance(chances, share).alias("p"), F.explode("votes").alias("vote"))
                 .groupBy("vote").agg(F.sum(F.col("n") * F.col("p")), F.sum("n").cast("double")).collect()}
         if not sums:
             break
         size = [sum(sums.get(v, (0, 0))[k] for v in range(3)) for k in (0, 1)]
-        chances = [tuple((sums.get(v, (0, 0))[k] + START_WEIGHT * start[v][k]) / (size[k] + START_WEIGHT) for k in (0, 1)) for v in range(len(start))]
-        for v, (a, b) in enumerate(chances):
-            chances[v] = ((min(a, FALSE_ALARMS), b), (a, b), (a, max(b, CONTENT * a)))[v % 3]
-        before, good = good, (size[0] + START_WEIGHT * START_GOOD) / (sum(size) + START_WEIGHT)
-        if abs(good - before) < 1e-4:
+        belief = [BELIEF * sum(size) * part for part in (START_GOOD, 1 - START_GOOD)]
+        chances = [tuple((sums.get(v, (0, 0))[k] + belief[k] * start[v][k]) / (size[k] + belief[k]) for k in (0, 1)) for v in range(len(start))]
+        before, share = share, (size[0] + belief[0]) / (sum(size) + sum(belief))
+        if abs(share - before) < 1e-5:
             break
-    return good_chance(chances, good)
+    return good_chance(chances, share)
 
 
-def judge_quality(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
+def judge_quality(docs: DataFrame, rules: dict[str, Rule] | None = None) -> DataFrame:
     """Return doc_id, the counts of text_counts, base_failed, good_probability and kept per row.
 
     base_failed marks texts under 20 words or with over 30 % of their words in repeated windows;

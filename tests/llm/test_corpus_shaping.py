@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm import chat_format, html_text, mixing, nearest, packing, quality
+from ledgerline.llm.common import saved
 
 
 def test_text_counts(spark):
@@ -34,10 +35,55 @@ def test_text_counts(spark):
 
 
 def test_votes_weigh_up(spark):
-    """One defect that many documents have is learned to outweigh the rules that find no fault."""
-    plain = " ".join(f"word{i}" for i in range(60))
-    docs = spark.createDataFrame([(i, plain if i % 5 else " ".join(f"wo##{k}" for k in range(60))) for i in range(100)], "doc_id long, text string")
-    assert all(row.kept == bool(row.doc_id % 5) for row in quality.judge_quality(docs).collect())
+    """A weak sign of bad quality is outweighed by rules that are content, and counts beside others."""
+    def text(i: int, mark: str = "", repeated: int = 0) -> str:
+        words = [f"{a}{b}{mark}" for a in ("river", "stone", "cloud", "light", "grass", "sound") for b in "abcdefghij"]
+        return " ".join([*words[i % 7:], *words[i % 7:i % 7 + repeated]])
+
+    kinds = {"plain": text(0), "symbols": text(1, "##"), "repeats": text(2, repeated=9), "short repeats": " ".join(text(3).split()[:30] + text(3).split()[:4]),
+             "stutters": " ".join(w for w in text(4).split()[:12] for _ in range(6))}
+    rows = [(i, text(i), "plain") for i in range(80)] + [(100 + 10 * k + j, t, kind) for k, (kind, t) in enumerate(kinds.items()) for j in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind string")
+    judged = quality.judge_quality(docs).join(docs.select("doc_id", "kind"), "doc_id")
+    found = {row.kind: row for row in judged.groupBy("kind").agg(F.min("kept").alias("all"), F.max("kept").alias("any"), F.max("base_failed").alias("failed"), F.min("n_repeat_words").alias("repeats")).collect()}
+    assert {kind: (row["all"], row["any"]) for kind, row in found.items()} == {
+        "plain": (True, True), "symbols": (False, False), "repeats": (True, True), "short repeats": (True, True), "stutters": (False, False)}
+    assert not found["repeats"].failed and found["repeats"].repeats * 10 > 2 * 67
+
+
+def test_estimates_equal_a_plain_version(spark):
+    """Probabilities against expectation-maximisation document by document."""
+    r = random.Random(3)
+    rules = {"a": quality.Rule("x > 6", "x < 2", 0.01, 0.3), "b": quality.Rule(None, "y < 3", 0.05, 0.2)}
+    docs = [(r.randrange(10), r.randrange(10)) for _ in range(200)]
+    ballots = [(0 if x < 2 else 2 if x > 6 else 1, 0 if y < 3 else 1) for x, y in docs]
+    good = [(0.9 * 0.99, 0.6 * 0.7), (1e-6, 1e-6)]
+    start = [[bad, (1 - bad[0] - g[0], 1 - bad[1] - g[1]), g] for bad, g in zip([(0.01, 0.3), (0.05, 0.2)], good)]
+    chances, share = start, 0.8
+    for _ in range(30):
+        p = []
+        for ballot in ballots:
+            a, b = share, 1 - share
+            for k, vote in enumerate(ballot):
+                a, b = a * chances[k][vote][0], b * chances[k][vote][1]
+            p.append(a / (a + b))
+        size = (sum(p), len(p) - sum(p))
+        belief = (0.5 * len(p) * 0.8, 0.5 * len(p) * 0.2)
+        sums = [[[sum(q if c == 0 else 1 - q for q, ballot in zip(p, ballots) if ballot[k] == v) for c in (0, 1)] for v in range(3)] for k in range(2)]
+        chances = [[tuple((sums[k][v][c] + belief[c] * start[k][v][c]) / (size[c] + belief[c]) for c in (0, 1)) for v in range(3)] for k in range(2)]
+        before, share = share, (size[0] + belief[0]) / (1.5 * len(p))
+        if abs(share - before) < 1e-5:
+            break
+    table = spark.createDataFrame(docs, "x int, y int").select("x", "y", quality.votes(rules).alias("votes"))
+    found = table.withColumn("p", quality.estimate_rules(saved(table.groupBy("votes").agg(F.count("*").alias("n")), "votes"), rules)).collect()
+    expected = {}
+    for ballot in set(ballots):
+        a, b = share, 1 - share
+        for k, vote in enumerate(ballot):
+            a, b = a * chances[k][vote][0], b * chances[k][vote][1]
+        expected[ballot] = a / (a + b)
+    for row in found:
+        assert row.p == pytest.approx(expected[tuple(v % 3 for v in row.votes)], abs=1e-6)
 
 
 @pytest.mark.parametrize("weights", [
