@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -263,3 +264,29 @@ def test_article_keeps_fixed_texts_and_links(spark):
     for i in range(8):
         assert got[i] == got[10 + i] == f"Ingredients\nItem {i}\nSource {i}"
     assert {got[20 + i] for i in range(6)} == {"One text\nand more"}
+
+
+def test_article_slot_of_a_template(spark):
+    """Made-up pages without article elements: a changing sidebar is no article, a wrapper's name does
+    not hide one, and a title outside the longest section belongs to it."""
+    def words(i: int, n: int) -> str:
+        return " ".join(f"w{i * 7 + k}" for k in range(n))
+
+    def page(i: int, holder: str) -> str:
+        return (f'<body><div><p>Seen by {words(i, 4)}</p></div><div{holder}><h1>Title {i}</h1><div><p>{words(i, 30)}</p><p>Fixed end</p></div>'
+                f'<div class="comments"><p>{words(i, 9)}</p></div></div><div><p>Weather {words(i + 1, 5)}</p></div></body>')
+
+    rows = [(10 * k + i, f"https://{k}.example/{i}", page(i, holder)) for k, holder in enumerate(["", ' class="widget"']) for i in range(8)]
+    rows += [(50, "https://9.example/", '<div class="widget"><article><p>Main text</p><p class="related work">More</p></article></div>')]
+    got = dict(html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text").collect())
+    for i in range(8):
+        assert got[i] == got[10 + i] == f"Title {i}\n{words(i, 30)}\nFixed end"
+    assert got[50] == "Main text\nMore"
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<a '>'" * 100_000 + '"', "<div>" * 100_000 + "</b>" * 100_000,
+                                  "<p><div>" + "<b>" * 100_000 + "<p></p>" * 100_000, "<script " * 100_000, "<! " * 300_000])
+def test_broken_pages_take_linear_time(page):
+    started = time.process_time()
+    html_text.main_text(page, set())
+    assert time.process_time() - started < 60
