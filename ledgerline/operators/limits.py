@@ -10,6 +10,8 @@ from ledgerline.operators import ordered
 from ledgerline.operators.holdings import LEG_ORDER
 
 LIMIT, LEG = 0, 1
+# One account's legs are few, so its scans use wide time buckets.
+ACCOUNT_BUCKET_MS = 600_000
 
 
 def with_limit(legs: DataFrame, limits: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def with_limit(legs: DataFrame, limits: DataFrame) -> DataFrame:
         F.lit(None).cast(leg_rows.schema["leg"].dataType).alias("leg"))
     found = ordered.last_before(leg_rows.unionByName(limit_rows), ["account"],
                                 ["t", "side", "limit_id"], "setting", "in_force",
-                                ordered.DEFAULT_BUCKET_MS * 1000)
+                                ACCOUNT_BUCKET_MS * 1000)
     return found.where(F.col("side") == F.lit(LEG)).select(
         "account", "leg.*", F.col("in_force.max_quantity").alias("max_quantity"))
 
@@ -40,7 +42,7 @@ def limit_crossings(limited: DataFrame, size_ms: int) -> DataFrame:
     greater than its limit, and the one after the leg before it was within that leg's own limit.
     """
     scanned = ordered.running_sum_and_previous(limited, ["cusip", "account"], LEG_ORDER, "quantity",
-                                               "position", "max_quantity", "previous_limit")
+                                               "position", "max_quantity", "previous_limit", ACCOUNT_BUCKET_MS)
     over = F.abs("position") > F.col("max_quantity")
     was_over = F.abs(F.col("position") - F.col("quantity")) > F.col("previous_limit")
     crossed = scanned.where(over & ~F.coalesce(was_over, F.lit(False)))

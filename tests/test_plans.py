@@ -24,3 +24,14 @@ def test_plan_has_no_forbidden_operator(spark, data_dir, name):
     df = getattr(batch, name)(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan], plan
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_limit_crossings_parse_orders_once(spark, data_dir, monkeypatch):
+    found = []
+    monkeypatch.setattr(batch, "stored", lambda df, name: found.append(plan_of(df)) or df)
+    batch.intraday_exposure_limits(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(found) == 1 and "variant" not in found[0]
