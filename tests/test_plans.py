@@ -30,6 +30,10 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_holdings_at_the_days_end_parse_orders_once(spark, data_dir):
+    assert "variant" not in plan_of(batch.end_of_day_holdings(spark, os.path.join(data_dir, "sf0.001")))
+
+
 def test_limit_crossings_parse_orders_once(spark, data_dir, monkeypatch):
     found = []
     monkeypatch.setattr(batch, "stored", lambda df, name: found.append(plan_of(df)) or df)
