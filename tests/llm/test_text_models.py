@@ -77,19 +77,39 @@ def test_toxicity_on_held_out_texts(spark):
     right = sum((s.toxicity >= toxicity.THRESHOLD) == (s.doc_id % 3 == 0) for s in scored)
     assert right >= 0.9 * len(scored)
     copies = docs.where("doc_id < 200").withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("doc_id") % 10 < 5, 60).otherwise(1))))
-    same = toxicity.train_classifier(copies, sample=140)
+    same = toxicity.train_classifier(copies)
     assert (same.embedding == model.embedding).all() and same.thresholds == model.thresholds
     labels = docs.select("doc_id", F.when(F.col("doc_id") % 10 > 0, F.col("toxic")).alias("toxic"))
-    chosen = toxicity.training_rows(docs.union(docs.where("doc_id < 20")), labels, F.col("doc_id") < 200, sample=40).collect()
-    assert Counter(c.toxic for c in chosen) == {0: 40, 1: 40}
+    chosen = toxicity.training_rows(docs.union(docs.where("doc_id < 20")), labels, F.col("doc_id") < 200).collect()
     known = {d.text: d for d in docs.collect()}
-    assert len({c.text for c in chosen}) == 80 and all(known[c.text].toxic == c.toxic and known[c.text].doc_id % 10 and known[c.text].doc_id < 200 for c in chosen)
+    assert {(c.text, c.toxic) for c in chosen} == {(d.text, d.toxic) for d in known.values() if d.doc_id % 10 and d.doc_id < 200}
     odd = spark.createDataFrame([(1, None), (1, ""), (2, "!")], "doc_id long, text string")
     assert all(0 <= s.toxicity < toxicity.THRESHOLD for s in toxicity.toxicity_scores(odd, model).collect())
     untrained = toxicity.train_classifier(docs.limit(0))
     assert all(s.toxicity < toxicity.THRESHOLD for s in toxicity.toxicity_scores(odd, untrained).collect())
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    """Made-up texts, of which very few have a word that marks them as toxic; they are fitted in several parts."""
+    monkeypatch.setattr(toxicity, "PART_CHARS", 100_000)
+    text = F.concat_ws(" ", *[F.concat(F.lit("w"), F.pmod(F.xxhash64("id", F.lit(i)), F.lit(500))) for i in range(12)])
+    mark = F.when(F.col("id") % 2 == 1, F.when(F.col("id") % 200 == 1, "zwokk").otherwise("quibb")).otherwise("plain")
+    docs = spark.range(8000).select(F.concat_ws(" ", text, mark).alias("text"), (F.col("id") % 2).cast("int").alias("toxic"), F.lit("xx").alias("lang"))
+    seen = toxicity.hash_counts(docs)
+    assert [seen[1, toxicity.hashes_of(w)[0]] for w in ("zwokk", "quibb")] == [40, 3960]
+    model = toxicity.train_classifier(docs)
+    scores = model.scores(["w1 w2 w3 zwokk", "w1 w2 w3 quibb", "w1 w2 w3 plain"])
+    assert (scores >= toxicity.THRESHOLD).tolist() == [True, True, False]
+
+
+def test_best_threshold_counts_texts():
+    import numpy as np
+
+    logits, toxic = np.array([0.0, 1.0, 2.0, 3.0]), np.array([0, 1, 0, 1])
+    assert toxicity.best_threshold(logits, toxic, np.array([5, 1, 9, 9])) == 2.5
+    assert toxicity.best_threshold(logits, toxic, np.array([5, 9, 1, 9])) == 0.5
+
+
 def test_stages_keep_documents_own_columns(spark):
     """Documents may have columns that are named like those of the models."""
     r = random.Random(6)
