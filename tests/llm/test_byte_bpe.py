@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -40,3 +43,15 @@ def test_long_runs_of_one_character(spark, ranks):
     row = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).first()
     assert bytes(row.decoded) == text.encode()
     assert len(row.token_ids) // 4 >= 3
+
+
+def test_splitting_holds_one_chunk_of_text_at_a_time(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CHUNK_CHARS", 100_000)
+    monkeypatch.setattr(byte_bpe.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array(["some words " * 5_000] * 400)], ["row", "text"])
+    tracemalloc.start()
+    chunks = sum(1 for _ in byte_bpe._split(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert chunks == 400
+    assert peak < 5_000_000 < batch.nbytes
