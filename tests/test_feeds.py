@@ -93,3 +93,14 @@ def test_price_verdicts(spark):
     assert [got[i].accepted for i in range(5)] == [True, True, False, False, False]
     assert got[0].price == Decimal("2.1234567890123456")
     assert got[1].price == Decimal("-3.5") and got[1].event_time == 0
+
+
+def test_orders_whose_allocations_differ_in_kind(spark):
+    """Plain allocations are read together; these made-up lists look plain, but one entry isn't."""
+    entry = '{"account":"A","subAccount":"S","quantity":%s}'
+    lists = {"-2147483648": [-2147483648], "2147483647": [2147483647, 1], "2147483648": None, '"7"': [7, 1], "null": [0, 1], "1.5": None}
+    cases = [(f"[{entry % n}{',' + entry % 1 if expected and len(expected) > 1 else ''}]", expected) for n, expected in lists.items()]
+    cases += [(f"[null,{entry % 1}]", None), (f'["A",{entry % 1}]', None), (f'[{{"account":"A"}},{entry % 1}]', [0, 1]), ("[]", [])]
+    rows = [("orders", 0, i, T0, None, f'{{"cusip":"C","allocations":{text}}}') for i, (text, _) in enumerate(cases)]
+    found = {r.bus_offset: [a.quantity for a in r.allocations] for r in feeds.accepted_orders(spark.createDataFrame(rows, feeds.FEED_SCHEMA)).collect()}
+    assert found == {i: expected for i, (_, expected) in enumerate(cases) if expected is not None}
